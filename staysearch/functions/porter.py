@@ -9,8 +9,6 @@ cost grows with the vocabulary, not with the text volume.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 _VOWELS = frozenset("aeiou")
 
 
@@ -155,7 +153,6 @@ def _step5(w: str) -> str:
     return w
 
 
-@lru_cache(maxsize=1 << 18)
 def stem(word: str) -> str:
     """Stem one lower-case word."""
     if word is None or len(word) <= 2:

@@ -193,7 +193,7 @@ def phrase_hits(index: SearchIndex, field: str, phrase: str, stop_words, corpus:
     )
     starts = (
         post.join(slot_df, "term")
-        .select("field", "doc_key", "dl", "slot", (F.explode("positions") - F.col("offset")).alias("start"))
+        .select("field", "doc_key", "dl", "slot", F.explode(F.transform("positions", lambda p: p - F.col("offset"))).alias("start"))
         .groupBy("field", "doc_key", "dl", "start")
         .agg(F.count("*").alias("slots"))
         .where(F.col("slots") == len(slot_rows))
