@@ -43,11 +43,16 @@ def field_postings(docs: DataFrame, corpus: str, field: str, analyzer: str, stop
     """Postings of one field of one collection."""
     key = COLLECTION_KEYS[corpus]
     terms = docs.select(F.col(key).alias("_key"), A.analyze(field_text(docs, field), analyzer, stop_words).alias("_terms"))
-    exploded = terms.select(
+    # Per-document length and first-term position are computed once per
+    # document, before the explode, never per token.
+    measured = terms.select(
         "_key",
+        "_terms",
         A.term_count(F.col("_terms")).alias("dl"),
         (F.array_position(F.transform("_terms", lambda t: t.isNotNull()), True) - 1).cast("int").alias("_first"),
-        F.posexplode("_terms").alias("pos", "term"),
+    )
+    exploded = measured.select(
+        "_key", "dl", "_first", F.posexplode_outer("_terms").alias("pos", "term")
     ).where(F.col("term").isNotNull())
     grouped = exploded.groupBy("_key", "dl", "_first", "term").agg(
         F.count("*").cast("int").alias("tf"),

@@ -16,6 +16,7 @@ from staysearch.operators import collections as C
 from staysearch.plans import build as BLD
 from staysearch.plans.context import Workspace
 from staysearch.session import scratch_path
+from staysearch.sources.text_lines import parse_lines
 
 
 def _per_line(spark: SparkSession, root: str, *cols, where=None) -> DataFrame:
@@ -175,3 +176,8 @@ def update_collections(spark: SparkSession, root: str, max_errors: int | None =
             BLD.run_build(spark, lines, out, mode="update", previous_dir=previous, max_errors=max_errors)
         previous = out
     return spark.read.parquet(BLD.output_paths(previous).properties).select("id", "source_row_no", "host_id")
+
+
+def note_lines_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Parse ``id,body`` text lines into documents with an optional 32-bit id."""
+    return parse_lines(Workspace(spark, root).table("note_lines")).select("path", "line_no", "id", "body")
