@@ -273,3 +273,45 @@ def with_rank(df: DataFrame, order: list[Column]) -> DataFrame:
     """Add a 1-based ``rank`` in ``order`` to an already cut, small page of rows."""
     return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
+
+
+def weighted_term_hits(index: SearchIndex, corpus: str, field: str, weights: DataFrame) -> DataFrame:
+    """BM25 hits of the terms listed in a distributed ``(term, qweight)`` table.
+
+    For term sets found in the data, such as the vocabulary terms near a fuzzy
+    word, which are not known on the driver.  Returns ``(doc_key, score)``.
+    """
+    in_field = (F.col("corpus") == corpus) & (F.col("field") == field)
+    post = index.postings.where(in_field).join(weights, "term")
+    lead = index.postings.where(in_field & F.col("lead"))
+    field_stats = lead.groupBy("field").agg(F.count("*").alias("n_docs"), F.avg("dl").alias("avg_dl"))
+    doc_freq = post.groupBy("term").agg(F.count("*").alias("df"))
+    scored = post.join(doc_freq, "term").join(F.broadcast(field_stats), "field")
+    w = F.col("qweight") * idf(F.col("n_docs"), F.col("df")) * bm25_weight(F.col("tf"), F.col("dl"), F.col("avg_dl"))
+    return scored.groupBy("doc_key").agg(F.sum(w).alias("score"))
+
+
+def fuzzy_vocabulary(index: SearchIndex, corpus: str, field: str, word: str, max_edits: int) -> DataFrame:
+    """``(term, distance)`` of the field's vocabulary within ``max_edits`` of ``word``.
+
+    Adjacent swaps count as one edit.  A swap costs two plain edits, so a JVM
+    Levenshtein bound of twice ``max_edits`` prunes the vocabulary before the
+    exact distance runs in an Arrow-batched UDF on the survivors.
+    """
+    vocab = (
+        index.postings.where((F.col("corpus") == corpus) & (F.col("field") == field))
+        .select("term").distinct()
+        .where(F.abs(F.length("term") - len(word)) <= max_edits)
+        .where(F.levenshtein(F.col("term"), F.lit(word), 2 * max_edits) >= 0)
+    )
+    return vocab.select("term", osa_udf(word)(F.col("term")).alias("distance")).where(F.col("distance") <= max_edits)
+
+
+def osa_udf(word: str):
+    """Arrow-batched edit distance of every term to ``word``."""
+
+    @F.pandas_udf("int")
+    def osa(terms):
+        return terms.map(lambda t: osa_distance(t, word)).astype("int32")
+
+    return osa

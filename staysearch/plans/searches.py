@@ -10,11 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from staysearch.functions.analysis import standard
 from staysearch.operators import search as S
-from staysearch.operators.search import osa_distance
 from staysearch.plans.context import Workspace
 from staysearch.sources.text_lines import parse_lines
 
@@ -111,27 +109,11 @@ def fuzzy_terms(spark: SparkSession, root: str, field: str = "description", word
     ws = Workspace(spark, root)
     index = ws.index([field], ("properties",))
     post = index.postings.where((F.col("corpus") == "properties") & (F.col("field") == field))
-    # An adjacent swap costs two plain edits, so the plain edit distance of a
-    # match is at most twice ``max_edits``: a JVM pre-filter on the vocabulary.
-    vocab = (
-        post.select("term").distinct()
-        .where(F.abs(F.length("term") - len(word)) <= max_edits)
-        .where(F.levenshtein(F.col("term"), F.lit(word), 2 * max_edits) >= 0)
-    )
-    distance = _osa_udf(word)(F.col("term"))
-    matches = vocab.select("term", distance.alias("distance")).where(F.col("distance") <= max_edits)
+    matches = S.fuzzy_vocabulary(index, "properties", field, word, max_edits)
     hits = post.join(matches, "term").groupBy("doc_key").agg(F.min("distance").cast("int").alias("distance"))
     return _ids(hits).select("id", "distance")
 
 
-def _osa_udf(word: str):
-    @F.pandas_udf(T.IntegerType())
-    def osa(terms):
-        return terms.map(lambda t: osa_distance(t, word)).astype("int32")
-
-    return osa
-
-
 def boosted_or(
     spark: SparkSession,
     root: str,
