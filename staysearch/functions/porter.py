@@ -9,6 +9,8 @@ cost grows with the vocabulary, not with the text volume.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 _VOWELS = frozenset("aeiou")
 
 
@@ -153,6 +155,12 @@ def _step5(w: str) -> str:
     return w
 
 
+# Stems remembered per Python worker; workers are reused across tasks, so a
+# word is stemmed about once per worker, not once per batch.
+STEM_CACHE_SIZE = 1 << 20
+
+
+@lru_cache(maxsize=STEM_CACHE_SIZE)
 def stem(word: str) -> str:
     """Stem one lower-case word."""
     if word is None or len(word) <= 2:
