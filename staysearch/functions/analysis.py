@@ -56,7 +56,7 @@ def standard(text) -> Column:
 def english_tokens(text, stop_words: list[str]) -> Column:
     """English tokens before stemming; stop words become nulls."""
     tokens = F.regexp_extract_all(F.lower(N.col(text)), F.lit(ENGLISH_TOKEN), 0)
-    tokens = F.transform(tokens, lambda t: F.regexp_replace(t, F.lit("'s$"), F.lit("")))
+    tokens = F.transform(tokens, lambda t: F.when(t.endswith("'s"), t.substr(F.lit(1), F.length(t) - 2)).otherwise(t))
     stops = F.array(*[F.lit(w) for w in stop_words]) if stop_words else F.array().cast("array<string>")
     return F.transform(tokens, lambda t: F.when(~F.array_contains(stops, t), t))
 

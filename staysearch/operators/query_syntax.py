@@ -3,7 +3,7 @@
 Users type queries such as ``name:(beach OR ocean) AND amenity:wifi``,
 ``description:"swimming pool"^2``, ``bea*``, ``beah~1`` or
 ``number_of_reviews:[10 TO *]``.  ``parse_query`` turns such a string into a
-small tree of ``Clause`` nodes on the driver; the search job then evaluates
+small tree of ``Group`` and ``Leaf`` nodes on the driver; the search job then evaluates
 every leaf as a Spark plan over the postings or the collection columns.
 
 Rules followed (those of the classic query syntax):
