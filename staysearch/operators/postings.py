@@ -70,11 +70,43 @@ def field_postings(docs: DataFrame, corpus: str, field: str, analyzer: str, stop
     )
 
 
+def totals_path(postings_path: str) -> str:
+    """Folder of the per-field totals written beside a postings folder."""
+    return postings_path.rstrip("/") + "-field-totals"
+
+
 class SearchIndex:
     """Postings of one or both collections plus the statistics scoring needs."""
 
-    def __init__(self, postings: DataFrame):
+    def __init__(self, postings: DataFrame, totals: DataFrame | None = None):
         self.postings = postings
+        self._totals = totals
+
+    def field_totals(self) -> DataFrame:
+        """``(corpus, field, n_docs, sum_dl)``: documents with each field and their summed lengths.
+
+        A written index reads this one-row-per-field table; an unwritten one
+        aggregates it from the ``lead`` postings.
+        """
+        if self._totals is not None:
+            return self._totals
+        return self.postings.where("lead").groupBy("corpus", "field").agg(
+            F.count("*").alias("n_docs"), F.sum("dl").cast("bigint").alias("sum_dl")
+        )
+
+    def field_statistics(self, fields, corpus: str | None = None, per_corpus: bool = True) -> DataFrame:
+        """``(*keys, n_docs, avg_dl)`` of the given fields for BM25, keys ``(corpus, field)`` or ``(field)``.
+
+        With ``per_corpus`` False the statistics are over the union of both
+        collections.  The result has one row per key and is safe to broadcast.
+        """
+        totals = self.field_totals().where(F.col("field").isin(list(fields)))
+        if corpus is not None:
+            totals = totals.where(F.col("corpus") == corpus)
+        keys = ["corpus", "field"] if per_corpus else ["field"]
+        return totals.groupBy(*keys).agg(
+            F.sum("n_docs").alias("n_docs"), (F.sum("sum_dl") / F.sum("n_docs")).alias("avg_dl")
+        )
 
     @classmethod
     def build(
@@ -112,12 +144,18 @@ class SearchIndex:
             .partitionBy("corpus", "field")
             .parquet(path)
         )
-        return SearchIndex.read(self.postings.sparkSession, path)
+        spark = self.postings.sparkSession
+        written = SearchIndex.read(spark, path)
+        # Per-field totals are written beside the postings once, so a search
+        # reads one row per field instead of scanning the field's postings.
+        written.field_totals().coalesce(1).write.mode("overwrite").parquet(totals_path(path))
+        return SearchIndex.read(spark, path, with_totals=True)
 
     @classmethod
-    def read(cls, spark: SparkSession, path: str) -> "SearchIndex":
+    def read(cls, spark: SparkSession, path: str, with_totals: bool = False) -> "SearchIndex":
         cols = ["corpus", "field", "term", "doc_key", "tf", "positions", "dl", "lead"]
-        return cls(spark.read.parquet(path).select(*cols))
+        totals = spark.read.parquet(totals_path(path)) if with_totals else None
+        return cls(spark.read.parquet(path).select(*cols), totals)
 
     def table(self) -> DataFrame:
         """Postings with the public columns only."""
@@ -136,6 +174,6 @@ class SearchIndex:
     def field_stats(self, per_corpus: bool = True) -> DataFrame:
         """Documents with the field and their mean length, per (corpus,) field."""
         keys = ["corpus", "field"] if per_corpus else ["field"]
-        return self.postings.where("lead").groupBy(*keys).agg(
-            F.count("*").alias("n_docs"), F.avg("dl").alias("avg_dl")
+        return self.field_totals().groupBy(*keys).agg(
+            F.sum("n_docs").alias("n_docs"), (F.sum("sum_dl") / F.sum("n_docs")).alias("avg_dl")
         )

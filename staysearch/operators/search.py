@@ -9,7 +9,8 @@ postings, and a tiny broadcast table.  Everything that grows with the data
 
 * document frequencies are aggregated from the postings of the query terms
   only (partial aggregation, at most one row per query term);
-* field statistics are a filtered aggregate over ``lead`` postings;
+* field statistics come from the per-field totals written with the
+  postings (one row per field);
 * per-document scores are one ``groupBy(doc)`` over the matching postings.
 
 Every function returns all hits with their scores; ``top_k`` cuts a page.
@@ -102,10 +103,7 @@ def scored_postings(
     if corpus is not None:
         post = post.where(F.col("corpus") == corpus)
     stat_keys = ["corpus", "field"] if per_corpus_stats else ["field"]
-    lead = index.postings.where(F.col("lead") & F.col("field").isin(fields))
-    if corpus is not None:
-        lead = lead.where(F.col("corpus") == corpus)
-    field_stats = lead.groupBy(*stat_keys).agg(F.count("*").alias("n_docs"), F.avg("dl").alias("avg_dl"))
+    field_stats = index.field_statistics(fields, corpus, per_corpus_stats)
     doc_freq = post.groupBy(*stat_keys, "term").agg(F.count("*").alias("df"))
     scored = (
         post.join(_clause_table(spark, clauses), ["field", "term"])
@@ -199,8 +197,7 @@ def phrase_hits(index: SearchIndex, field: str, phrase: str, stop_words, corpus:
         .where(F.col("slots") == len(slot_rows))
     )
     freq = starts.groupBy("field", "doc_key", "dl").agg(F.count("*").cast("int").alias("freq"))
-    lead = index.postings.where((F.col("corpus") == corpus) & (F.col("field") == field) & F.col("lead"))
-    field_stats = lead.groupBy("field").agg(F.count("*").alias("n_docs"), F.avg("dl").alias("avg_dl"))
+    field_stats = index.field_statistics([field], corpus, per_corpus=False)
     doc_freq = post.groupBy("term").agg(F.count("*").alias("df"))
     idf_sum = (
         slot_df.join(doc_freq, "term")
@@ -283,8 +280,7 @@ def weighted_term_hits(index: SearchIndex, corpus: str, field: str, weights: Dat
     """
     in_field = (F.col("corpus") == corpus) & (F.col("field") == field)
     post = index.postings.where(in_field).join(weights, "term")
-    lead = index.postings.where(in_field & F.col("lead"))
-    field_stats = lead.groupBy("field").agg(F.count("*").alias("n_docs"), F.avg("dl").alias("avg_dl"))
+    field_stats = index.field_statistics([field], corpus, per_corpus=False)
     doc_freq = post.groupBy("term").agg(F.count("*").alias("df"))
     scored = post.join(doc_freq, "term").join(F.broadcast(field_stats), "field")
     w = F.col("qweight") * idf(F.col("n_docs"), F.col("df")) * bm25_weight(F.col("tf"), F.col("dl"), F.col("avg_dl"))
