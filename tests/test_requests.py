@@ -79,3 +79,30 @@ def test_hit_counts_match_direct_evaluation(spark, tiny, expected):
     _, counts = expected
     got = {r.request_id: r.total_hits for r in R.request_hit_counts(spark, tiny).collect()}
     assert got == counts
+
+
+def test_price_bounds_counted_without_pairs(spark, tiny):
+    """Made-up requests: equal, one-sided, inverted and host-side price bounds on one query."""
+    import datetime as dt
+
+    ws = Workspace(spark, tiny)
+    prices = sorted(r.price for r in ws.properties.where("price is not null").select("price").limit(50).collect())
+    mid = prices[len(prices) // 2]
+    bounds = [(mid, mid), (None, mid), (mid, None), (mid + 50, mid), (0.0, 1e9), (mid, mid + 0.005)]
+    rows = []
+    for lo, hi in bounds:
+        for target in ("properties", "hosts", "both"):
+            rows.append((1000 + len(rows), dt.datetime(2025, 5, 1), target, "contents", "pool", 10, lo, hi, None, None, None))
+    schema = ("request_id bigint, submitted_at timestamp, target string, field string, query_text string, top_k int, "
+              "price_min double, price_max double, center_lat double, center_lon double, radius_m double")
+    requests = spark.createDataFrame(rows, schema)
+    batch = R.RequestBatch(ws, requests)
+    hits = {}
+    for h in batch.hits.collect():
+        hits.setdefault((h.target, h.field, h.qtext), []).append(h)
+    expected = {r.request_id: sum(1 for h in hits.get((r.target, r.field, r.qtext), []) if passes(r, h))
+                for r in batch.requests.collect()}
+    counts = {r.ask: r.total_hits for r in batch.hit_counts().collect()}
+    got = {r.request_id: counts.get(r.ask, 0) for r in batch.requests.collect()}
+    assert got == expected
+    assert any(v > 0 for v in expected.values())
