@@ -106,3 +106,29 @@ def test_price_bounds_counted_without_pairs(spark, tiny):
     got = {r.request_id: counts.get(r.ask, 0) for r in batch.requests.collect()}
     assert got == expected
     assert any(v > 0 for v in expected.values())
+
+
+def test_circle_counts_over_grid_levels(spark, tiny):
+    """Made-up circles: tiny to whole-earth radii, one reaching a pole, one across the date line."""
+    import datetime as dt
+
+    ws = Workspace(spark, tiny)
+    points = ws.properties.where("latitude is not null").select("latitude", "longitude").limit(3).collect()
+    circles = [(p.latitude, p.longitude, r) for p in points for r in (300.0, 5000.0, 60000.0)]
+    circles += [(points[0].latitude, points[0].longitude, 2.5e7), (89.95, 10.0, 2.0e5), (0.0, 179.99, 5.0e4),
+                (points[1].latitude, points[1].longitude, 9.0e6)]
+    rows = []
+    for lat, lon, r in circles:
+        for target, lo in (("properties", None), ("both", None), ("properties", 50.0)):
+            rows.append((2000 + len(rows), dt.datetime(2025, 5, 1), target, "contents", "pool", 10, lo, None, lat, lon, r))
+    schema = ("request_id bigint, submitted_at timestamp, target string, field string, query_text string, top_k int, "
+              "price_min double, price_max double, center_lat double, center_lon double, radius_m double")
+    batch = R.RequestBatch(ws, spark.createDataFrame(rows, schema))
+    hits = {}
+    for h in batch.hits.collect():
+        hits.setdefault((h.target, h.field, h.qtext), []).append(h)
+    requests = batch.requests.collect()
+    expected = {r.request_id: sum(1 for h in hits.get((r.target, r.field, r.qtext), []) if passes(r, h)) for r in requests}
+    counts = {r.ask: r.total_hits for r in batch.hit_counts().collect()}
+    assert {r.request_id: counts.get(r.ask, 0) for r in requests} == expected
+    assert len({v for v in expected.values()}) > 3
