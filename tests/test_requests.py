@@ -68,9 +68,10 @@ def test_pages_match_direct_evaluation(spark, tiny, expected, monkeypatch, depth
     assert got == {k: v for k, v in pages.items() if v}
 
 
-def test_exact_fallback_without_broadcast(spark, tiny, expected, monkeypatch):
+def test_exact_path_with_other_bucket_levels(spark, tiny, expected, monkeypatch):
     monkeypatch.setattr(R, "CANDIDATE_DEPTH", 1)
-    monkeypatch.setattr(R, "BROADCAST_ASKS_BELOW", 0)
+    monkeypatch.setattr(R, "PRICE_BUCKETS_PER_RANGE", 1)
+    monkeypatch.setattr(R, "GRID_CELLS_PER_SIDE", 1)
     pages, _ = expected
     assert got_pages(R.batch_search_requests(spark, tiny)) == {k: v for k, v in pages.items() if v}
 
