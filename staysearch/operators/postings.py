@@ -14,9 +14,9 @@ Each field is its own union branch.  A filter on ``field`` prunes the other
 branches at planning time, so a query on one field tokenises only that
 field.  Inside a branch the aggregate groups by the collection key, which is
 already the partitioning of the collection, so building postings adds no
-shuffle.  Written with ``SearchIndex.write``, the table is range-partitioned
-by term, partitioned by corpus and field and sorted by term, so
-``term IN (...)`` filters prune files and row groups.
+shuffle.  Written with ``SearchIndex.write``, the table is partitioned by
+corpus and field and sorted by term, so ``term IN (...)`` filters prune
+folders and row groups.
 """
 
 from __future__ import annotations
@@ -131,15 +131,14 @@ class SearchIndex:
     def write(self, path: str) -> "SearchIndex":
         """Materialise postings as Parquet partitioned by corpus and field, sorted by term.
 
-        Range partitioning on ``(corpus, field, term, doc_key)`` gives every
-        file its own slice of the term order, so a ``term IN (...)`` filter
-        skips whole files by their min/max statistics, and each task writes
-        into about one field folder.  ``doc_key`` in the range key splits a
-        term found in most documents over several files instead of one.
+        Every file is sorted by term, so its row groups cover narrow term
+        ranges and a ``term IN (...)`` filter skips row groups by their
+        min/max statistics.  Range partitioning by term would also let
+        whole files be skipped, but its sampling pass runs tokenising and
+        stemming a second time, about a quarter more per build here.
         """
         (
-            self.postings.repartitionByRange("corpus", "field", "term", "doc_key")
-            .sortWithinPartitions("corpus", "field", "term")
+            self.postings.sortWithinPartitions("corpus", "field", "term")
             .write.mode("overwrite")
             .partitionBy("corpus", "field")
             .parquet(path)
