@@ -100,6 +100,8 @@ def _tokens(text: str) -> list[tuple[str, object]]:
                 raise QuerySyntaxError("a range reads [low TO high]")
             out.append(("RANGE", (parts[0], parts[2], ch == "[", text[close] == "]")))
             i = close + 1
+        elif ch in "]}":
+            raise QuerySyntaxError(f"{ch!r} without an opening bracket")
         elif ch in "^~":
             j = i + 1
             while j < n and (text[j].isdigit() or text[j] == "."):
@@ -210,7 +212,7 @@ class _Reader:
             leaf = Leaf("phrase", field_name, value)
             if self.peek()[0] == "~":
                 raw = self.take()[1]
-                leaf.slop = int(float(raw)) if raw else 0
+                leaf.slop = _whole(raw) if raw else 0
             return self.boost(leaf)
         if kind == "RANGE":
             low, high, inc_low, inc_high = value
@@ -219,7 +221,7 @@ class _Reader:
         if kind == "WORD":
             if self.peek()[0] == "~":
                 raw = self.take()[1]
-                edits = self.fuzzy_edits if not raw else int(float(raw))
+                edits = self.fuzzy_edits if not raw else _whole(raw)
                 if edits not in (0, 1, 2):
                     raise QuerySyntaxError("a fuzzy term allows 0, 1 or 2 edits")
                 return self.boost(Leaf("fuzzy", field_name, value, edits=edits))
@@ -229,6 +231,14 @@ class _Reader:
         raise QuerySyntaxError(f"unexpected {value!r}")
 
 
+def _whole(raw: str) -> int:
+    """Whole part of a number written after ``~``."""
+    try:
+        return int(float(raw))
+    except ValueError:
+        raise QuerySyntaxError(f"'~' needs a number, not {raw!r}") from None
+
+
 def parse_query(text: str, default_field: str = "contents", fuzzy_edits: int = 2) -> Group:
     """Clause tree of a typed query; words without a field search ``default_field``."""
     reader = _Reader(_tokens(text or ""), default_field, fuzzy_edits)

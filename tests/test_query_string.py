@@ -54,7 +54,7 @@ def test_leaf_kinds():
     assert [(n.kind, n.text) for _, n in tree.clauses[8:]] == [("term", "a:b"), ("term", "wi-fi")]
 
 
-@pytest.mark.parametrize("bad", ['"open', "(a OR b", "a OR", "AND a", "a)", "price:[1 2]", "a^x"])
+@pytest.mark.parametrize("bad", ['"open', "(a OR b", "a OR", "AND a", "a)", "price:[1 2]", "a^x", "a]", "b }", "a~1.2.3"])
 def test_syntax_errors(bad):
     with pytest.raises(QuerySyntaxError):
         parse_query(bad)
@@ -187,3 +187,43 @@ def test_host_target_with_dates(spark, tiny, ws):
 def test_rejected_queries(spark, tiny, bad):
     with pytest.raises(ValueError):
         query_string_search(spark, tiny, bad)
+
+
+# Property checks of the reader, without Spark.
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+WORDS = st.sampled_from(["pool", "beach", "wifi", "ocean", "view", "café", "wi-fi", "3.5"])
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(alphabet=st.sampled_from(list('ab :()[]{}"^~*?+-!\\&|TOANDRNO12.')), max_size=40))
+def test_any_text_parses_or_raises_syntax_error(text):
+    try:
+        tree = parse_query(text)
+    except QuerySyntaxError:
+        return
+    assert isinstance(tree, Group)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["", "+", "-", "NOT "]), st.sampled_from(["", "AND ", "OR "]), WORDS),
+                min_size=1, max_size=6))
+def test_generated_clauses_get_classic_occurs(parts):
+    text, expected = "", []
+    for i, (mod, conj, word) in enumerate(parts):
+        conj = conj if i else ""
+        text += f" {conj}{mod}{word}"
+        if mod in ("-", "NOT "):
+            occur = MUST_NOT
+        elif mod == "+" or conj == "AND ":
+            occur = MUST
+        else:
+            occur = SHOULD
+        if conj == "AND " and expected and expected[-1] != MUST_NOT:
+            expected[-1] = MUST
+        expected.append(occur)
+    tree = parse_query(text)
+    assert [o for o, _ in tree.clauses] == expected
+    assert [n.text for _, n in tree.clauses] == [w for _, _, w in parts]
