@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import os
 import re
-import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,16 +18,16 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
-from staysearch.llm.tables import stored
-
 #: How the vocabulary's texts are split before any bytes are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Words of text in a chunk, and documents whose words are held as Python objects at once.
-CHUNK_WORDS = 4_000_000
+CHUNK_WORDS = 6_000_000
 DOCS_AT_ONCE = 500
 
 # A space before visible text always begins a match of SPLIT_PATTERN, so texts may be cut there.
@@ -66,13 +65,14 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
     empty text has no ids.  Special tokens are plain text.
     """
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    chunks = stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-                    .mapInArrow(number_words, "chunk string, texts binary, words binary"), "word-chunks")
-    buckets = max(1, chunks.count())
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Both uses below read all columns after the shuffle by chunk, so Spark shuffles the texts once for both.
+    chunks = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+              .mapInArrow(number_words, "chunk string, texts binary, words binary").repartition(buckets, "chunk"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk, packed in zip(*batch.columns):
+            for chunk, _, packed in zip(*batch.columns):
                 words = _unpack(packed)["word"]
                 order, sizes = _dealt(words, buckets)
                 for bucket, part in enumerate(np.split(order, np.cumsum(sizes)[:-1])):
@@ -90,6 +90,8 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
         for words in lists:
             packed.append(_pack(ids=ids.slice(start, len(words))))
             start += len(words)
+        del merged, ids, lists
+        _release_memory()
         return pa.table({"chunk": table["chunk"], "bucket": table["bucket"], "packed": pa.array(packed, pa.binary())})
 
     def reassemble(chunk: pa.Table, encoded: pa.Table) -> pa.Table:
@@ -98,13 +100,19 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
         parts = [_unpack(x)["ids"] for x in encoded.sort_by("bucket")["packed"]]
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
-        numbers = _joined(texts["low"], texts["high"])
-        ids = pa.concat_arrays(parts).take(pa.array(place[numbers])) if parts else pa.array([], pa.list_(pa.uint16()))
-        ends = ids.offsets.to_numpy()[texts["low"].offsets.to_numpy()]
-        lists = pa.ListArray.from_arrays(pa.array(ends - ends[0], pa.int32()), ids.flatten().cast(pa.int32()))
-        return pa.table({"doc_id": texts["doc_id"], "ids": lists})
-
-    dealt = chunks.select("chunk", "words").mapInArrow(deal, "chunk string, bucket int, packed binary")
+        ids = pa.concat_arrays(parts).take(pa.array(place)) if parts else pa.array([], pa.list_(pa.uint16()))
+        batches = []
+        for start in range(0, len(texts), DOCS_AT_ONCE):
+            docs = texts.slice(start, DOCS_AT_ONCE)
+            found = ids.take(pa.array(_joined(docs["low"], docs["high"])))
+            ends = found.offsets.to_numpy()[_ends(docs["low"])]
+            lists = pa.ListArray.from_arrays(pa.array(ends), found.values.cast(pa.int32()))
+            batches.append(pa.RecordBatch.from_pydict({"doc_id": docs["doc_id"], "ids": lists}))
+        del texts, words, parts, ids, found
+        _release_memory()
+        return pa.Table.from_batches(batches)
+
+    dealt = chunks.mapInArrow(deal, "chunk string, bucket int, packed binary")
     encoded = dealt.groupBy("bucket").applyInArrow(encode_bucket, "chunk string, bucket int, packed binary")
     return chunks.groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInArrow(
         reassemble, f"doc_id {doc_id}, ids array<int>")
@@ -115,22 +123,33 @@ def decode(ids: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def joined(lists: pa.Array) -> pa.Array:
-        pieces = token_bytes(ranks).take(lists.flatten())
-        if pieces.null_count:
-            raise ValueError("an id has no token")
-        lengths = lists.value_lengths().fill_null(0).to_numpy()
-        starts = np.concatenate([[0], np.cumsum(lengths)])
-        _, offsets, data = pieces.buffers()
-        ends = np.frombuffer(offsets, np.int32)[starts] if len(pieces) else np.zeros(len(starts), np.int32)
-        texts = pa.BinaryArray.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), data])
-        return pa.compute.if_else(lists.is_valid(), texts, None)
+        parts = [_texts(lists.slice(i, DOCS_AT_ONCE), token_bytes(ranks)) for i in range(0, len(lists), DOCS_AT_ONCE)]
+        _release_memory()
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
     return joined(ids)
 
 
+def _texts(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    """Look up the bytes of all ids at once; the texts are stretches of the result."""
+    found = tokens.take(lists.flatten())
+    if found.null_count:
+        raise ValueError("an id has no token")
+    _, offsets, data = found.buffers()
+    ends = np.frombuffer(offsets, np.int32)[_ends(lists)] if len(found) else np.zeros(len(lists) + 1, np.int32)
+    texts = pa.BinaryArray.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), data])
+    return pc.if_else(lists.is_valid(), texts, None)
+
+
+def _ends(lists: pa.Array) -> np.ndarray:
+    """Where each list starts among all flattened values, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])
+
+
 def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn documents into chunks: the distinct words, and each text as numbers of words."""
-    ids, lengths, words, held = [], [], [], 0
+    ids, lengths, words, held, n = [], [], [], 0, 0
+    name = lambda: f"{TaskContext.get().partitionId()}-{n}"  # the same if the task has to run again
     for batch in batches:
         for start in range(0, len(batch), DOCS_AT_ONCE):
             doc_ids, texts = batch.slice(start, DOCS_AT_ONCE).columns
@@ -140,10 +159,13 @@ def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words.append(pa.array(chain.from_iterable(split), pa.string()).dictionary_encode())
             held += len(words[-1])
             if held >= CHUNK_WORDS:
-                yield _chunk(ids, lengths, words)
-                ids, lengths, words, held = [], [], [], 0
+                yield _chunk(name(), ids, lengths, words)
+                ids, lengths, words, held, n = [], [], [], 0, n + 1
+                _release_memory()
     if ids:
-        yield _chunk(ids, lengths, words)
+        yield _chunk(name(), ids, lengths, words)
+    del ids, words
+    _release_memory()
 
 
 def cut_words(text: str) -> list[str]:
@@ -152,20 +174,20 @@ def cut_words(text: str) -> list[str]:
     return [first, *(" " + word for word in rest)] if first else [" " + word for word in rest]
 
 
-def _chunk(ids: list[pa.Array], lengths: list[int], words: list[pa.Array]) -> pa.RecordBatch:
+def _chunk(name: str, ids: list[pa.Array], lengths: list[int], words: list[pa.Array]) -> pa.RecordBatch:
     merged = pa.chunked_array(words).unify_dictionaries()
     numbers = np.concatenate([c.indices.to_numpy() for c in merged.chunks])
     distinct = merged.chunk(merged.num_chunks - 1).dictionary
     # Frequent words get small numbers, which compress well; the rare high part is kept apart.
     order = np.argsort(-np.bincount(numbers, minlength=len(distinct)), kind="stable")
-    place = np.empty(len(order), np.int64)
+    place = np.empty(len(order), np.int32)
     place[order] = np.arange(len(order))
     numbers, ends = place[numbers], pa.array(np.cumsum([0, *lengths]), pa.int32())
     texts = _pack(doc_id=pa.concat_arrays(ids),
                   low=pa.ListArray.from_arrays(ends, pa.array(numbers & 0xFFFF, pa.uint16())),
                   high=pa.ListArray.from_arrays(ends, pa.array(numbers >> 16, pa.uint16())))
     return pa.RecordBatch.from_pydict({
-        "chunk": [uuid.uuid4().hex], "texts": pa.array([texts], pa.binary()),
+        "chunk": [name], "texts": pa.array([texts], pa.binary()),
         "words": pa.array([_pack(word=distinct.take(pa.array(order)))], pa.binary())})
 
 
@@ -179,10 +201,15 @@ def _dealt(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return np.argsort(bucket, kind="stable"), np.bincount(bucket, minlength=buckets)
 
 
+def _release_memory() -> None:
+    """Python workers outlive their tasks; what Arrow keeps for later would count for the next ones."""
+    pa.default_memory_pool().release_unused()
+
+
 def _pack(**columns: pa.Array) -> bytes:
     batch = pa.RecordBatch.from_pydict(columns)
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))) as writer:
         writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
