@@ -84,16 +84,20 @@ def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", pieces.token_count(F.col("text"), model).alias("n_tokens"))
 
 
-@F.arrow_udf("string")
-def ids_digest(lists: pa.Array) -> pa.Array:
+def ids_digest(ids: Column) -> Column:
     """SHA-256 of token ids as little-endian 32-bit numbers."""
-    ids, ends = lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy()
-    return pa.array([hashlib.sha256(ids[a:b].tobytes()).hexdigest() for a, b in zip(ends, ends[1:])], pa.string())
+
+    @F.arrow_udf("string")
+    def digest(lists: pa.Array) -> pa.Array:
+        numbers, ends = lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy()
+        return pa.array([hashlib.sha256(numbers[a:b].tobytes()).hexdigest() for a, b in zip(ends, ends[1:])], pa.string())
+
+    return digest(ids)
 
 
 def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Byte-level BPE ids of every document and the text that they decode to, as digests."""
     ranks = byte_bpe.ranks_file()
     return byte_bpe.encode(read_table(spark, tables, "documents"), ranks).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest("ids").alias("ids_sha256"),
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest(F.col("ids")).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))

@@ -93,7 +93,7 @@ def _phrases(lowered: DataFrame) -> DataFrame:
     line = F.concat(F.lit(" "), F.trim(F.regexp_replace("text", "[ \n]*\n[ \n]*", " ")), F.lit(" "))
     # Cut before every phrase: the spaces in a part are then as many as its words.
     parts = F.when(F.col("line").rlike(f" (?:{any_phrase}) "), F.split("line", f" (?=(?:{any_phrase}) )"))
-    label = lambda part: F.coalesce(*[F.when(part.startswith(p + " "), F.lit(name)) for p, name in PHRASES.items()])
+    label = lambda part: F.coalesce(*[F.when(F.concat(part, F.lit(" ")).startswith(p + " "), F.lit(name)) for p, name in PHRASES.items()])
     n_words = F.when(F.col("line") == "  ", 0).otherwise(spaces("line") - 1)
     return (
         lowered.withColumn("line", line).withColumn("parts", parts).withColumn("n_words", n_words.cast("long"))
