@@ -139,15 +139,23 @@ def date_to_epoch_ms(d: Column) -> Column:
     return F.unix_date(d).cast("bigint") * F.lit(86_400_000)
 
 
+_ITEM_END = "\uffff"  # no character, so no text holds it
+
+
 def parse_amenities(c) -> Column:
     """Amenity list text to an array of trimmed, non-empty items.
 
     Bracketed text is read as a JSON array of strings; other text is split on
-    commas outside double quotes.  Invalid or empty input gives an empty array.
+    commas outside double quotes, where a quote never closed reaches to the
+    end.  Invalid or empty input gives an empty array.
     """
     t = trim_ws(col(c))
-    as_json = F.from_json(t, "array<string>", {"mode": "PERMISSIVE"})
-    unbracketed = F.split(t, r',(?=(?:[^"]*"[^"]*")*[^"]*$)')
+    # Read as the only item of an outer array, so that anything after the closing bracket makes it invalid.
+    outer = F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<array<string>>", {"allowSingleQuotes": "false"})
+    as_json = F.when(F.size(outer) == 1, F.get(outer, F.lit(0)))
+    # Every second part between quotes lies outside them; only its commas part items.
+    parts = F.transform(F.split(t, '"'), lambda s, i: F.when(i % 2 == 0, F.replace(s, F.lit(","), F.lit(_ITEM_END))).otherwise(s))
+    unbracketed = F.split(F.array_join(parts, '"'), _ITEM_END)
     items = F.when(t.startswith("["), as_json).otherwise(unbracketed)
     cleaned = F.filter(F.transform(items, lambda x: trim_ws(x)), lambda x: x.isNotNull() & (x != ""))
     return F.coalesce(cleaned, F.array().cast("array<string>"))

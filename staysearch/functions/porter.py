@@ -18,9 +18,16 @@ def _is_consonant(word: str, i: int) -> bool:
     ch = word[i]
     if ch in _VOWELS:
         return False
-    if ch == "y":
-        return i == 0 or not _is_consonant(word, i - 1)
-    return True
+    return ch != "y" or _consonants(word)[i]
+
+
+@lru_cache(maxsize=64)
+def _consonants(word: str) -> list[bool]:
+    """For every letter whether it is a consonant; a y is one unless it follows one."""
+    found: list[bool] = []
+    for ch in word:
+        found.append(ch not in _VOWELS and (ch != "y" or not found or not found[-1]))
+    return found
 
 
 def _measure(stem: str) -> int:

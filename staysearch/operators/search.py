@@ -120,9 +120,7 @@ def bm25_hits(index: SearchIndex, field: str, text: str | None, stop_words, corp
     """(doc_key, score, matched) of every document matching a query term."""
     terms = field_terms(field, text, stop_words)
     scored = scored_postings(index, [(0, field, terms)], corpus)
-    return scored.groupBy("doc_key").agg(
-        F.sum("w").alias("score"), F.countDistinct("term").alias("matched")
-    )
+    return scored.groupBy("doc_key").agg(F.sum("w").alias("score"), F.count("*").alias("matched"))
 
 
 def multi_clause_hits(
@@ -133,9 +131,10 @@ def multi_clause_hits(
 ) -> DataFrame:
     """Per document and clause: summed score and number of distinct matched terms."""
     scored = scored_postings(index, clauses, corpus, per_corpus_stats)
-    return scored.groupBy("corpus", "doc_key", "clause").agg(
-        F.sum("w").alias("score"), F.countDistinct("term").alias("matched")
-    )
+    # A document has one posting per field and term, so only clauses over several fields can meet a term twice.
+    one_field = len({clause for clause, _, _ in clauses}) == len(clauses)
+    matched = F.count("*") if one_field else F.countDistinct("term")
+    return scored.groupBy("corpus", "doc_key", "clause").agg(F.sum("w").alias("score"), matched.alias("matched"))
 
 
 def combine_clauses(clause_hits: DataFrame, occurs: dict[int, str], keys=("doc_key",)) -> DataFrame:

@@ -35,9 +35,11 @@ def test_numbers_truncate_toward_zero(spark):
 
 
 def test_amenities(spark):
-    cells = ['["TV, 65\\" HDTV", "Pool"]', "[]", "Wifi, Pool", "", None, '["", "  "]', "[broken", ' ["A", "a", "A"] ']
+    cells = ['["TV, 65\\" HDTV", "Pool"]', "[]", "Wifi, Pool", "", None, '["", "  "]', "[broken", ' ["A", "a", "A"] ',
+             'Wifi, TV 65", Pool', '["a"] junk', "['a','b']", '["a"], ["b"]', '"Wifi, fast", Pool', ", ".join(['"x, y"'] * 10000)]
     got = [g[0] for g in norm_of(spark, [{"id": "1", "amenities": c} for c in cells], "amenity")]
-    assert got == [['TV, 65" HDTV', "Pool"], [], ["Wifi", "Pool"], [], [], [], [], ["A", "a", "A"]]
+    assert got == [['TV, 65" HDTV', "Pool"], [], ["Wifi", "Pool"], [], [], [], [], ["A", "a", "A"],
+                   ["Wifi", 'TV 65", Pool'], [], [], [], ['"Wifi, fast"', "Pool"], ['"x, y"'] * 10000]
 
 
 @pytest.mark.parametrize("cell,strict,wide", [

@@ -35,3 +35,7 @@ def test_plural_and_singular_share_a_stem():
 
 def test_short_words_unchanged():
     assert stem("is") == "is" and stem("a") == "a"
+
+
+def test_a_long_run_of_y_has_a_stem():
+    assert stem("y" * 5000) in ("y" * 5000, "y" * 4999 + "i")

@@ -2,13 +2,13 @@
 
 The hits of each distinct query are taken from the job itself; the test
 then applies every request's own filters and page cut one request at a
-time, so it checks the sharing of asks, the candidate attempt and the
-exact fallback together.
+time, so it checks the sharing of asks and the joins by price and place together.
 """
 
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from staysearch.plans import requests as R
 from staysearch.plans.context import Workspace
@@ -37,10 +37,24 @@ def passes(req, hit):
     return True
 
 
+def asked(ws):
+    """The submitted requests, and filtered searches of both collections in which hosts rank below most properties."""
+    requests = ws.table("search_requests")
+    both = (
+        requests.limit(1).select(F.explode(F.array(*[F.struct(*map(F.lit, x)) for x in (
+            (-1, 300.0, None), (-2, 20000.0, None), (-3, None, 300.0))])).alias("x"), "submitted_at")
+        .select(F.col("x.col1").alias("request_id"), "submitted_at", F.lit("both").alias("target"), F.lit("contents").alias("field"),
+                F.lit("wifi kitchen").alias("query_text"), F.lit(100).alias("top_k"), F.col("x.col2").alias("price_min"),
+                F.when(F.col("x.col3").isNotNull(), 34.0522).alias("center_lat"),
+                F.when(F.col("x.col3").isNotNull(), -118.2437).alias("center_lon"), F.col("x.col3").alias("radius_m"))
+    )
+    return requests.unionByName(both, allowMissingColumns=True)
+
+
 @pytest.fixture(scope="module")
 def expected(spark, tiny):
     ws = Workspace(spark, tiny)
-    batch = R.RequestBatch(ws, ws.table("search_requests"))
+    batch = R.RequestBatch(ws, asked(ws))
     by_query = {}
     for h in batch.hits.collect():
         by_query.setdefault((h.target, h.field, h.qtext), []).append(h)
@@ -60,26 +74,34 @@ def got_pages(df):
     return {k: sorted(v) for k, v in out.items()}
 
 
-@pytest.mark.parametrize("depth", [R.CANDIDATE_DEPTH, 1, 3])
-def test_pages_match_direct_evaluation(spark, tiny, expected, monkeypatch, depth):
-    monkeypatch.setattr(R, "CANDIDATE_DEPTH", depth)
+def answers(spark, root):
+    ws = Workspace(spark, root)
+    return got_pages(R.answer_requests(ws, asked(ws)))
+
+
+def test_pages_match_direct_evaluation(spark, tiny, expected):
     pages, _ = expected
-    got = got_pages(R.batch_search_requests(spark, tiny))
-    assert got == {k: v for k, v in pages.items() if v}
+    assert any(corpus == "hosts" for _, corpus, _, _ in pages[-2])
+    assert answers(spark, tiny) == {k: v for k, v in pages.items() if v}
 
 
-def test_exact_path_with_other_bucket_levels(spark, tiny, expected, monkeypatch):
-    monkeypatch.setattr(R, "CANDIDATE_DEPTH", 1)
+def test_other_bucket_levels_give_the_same_pages(spark, tiny, expected, monkeypatch):
     monkeypatch.setattr(R, "PRICE_BUCKETS_PER_RANGE", 1)
     monkeypatch.setattr(R, "GRID_CELLS_PER_SIDE", 1)
     pages, _ = expected
-    assert got_pages(R.batch_search_requests(spark, tiny)) == {k: v for k, v in pages.items() if v}
+    assert answers(spark, tiny) == {k: v for k, v in pages.items() if v}
+
+
+def test_answers_are_written_to_the_results_table(spark, tiny, tmp_path):
+    found = R.batch_search_requests(spark, tiny, f"file://{tmp_path}/results")
+    stored = spark.read.parquet(f"file://{tmp_path}/results")
+    assert stored.count() == found.count() == stored.select("request_id", "rank").distinct().count()
 
 
 def test_hit_counts_match_direct_evaluation(spark, tiny, expected):
     _, counts = expected
     got = {r.request_id: r.total_hits for r in R.request_hit_counts(spark, tiny).collect()}
-    assert got == counts
+    assert got == {k: n for k, n in counts.items() if k >= 0}
 
 
 def test_price_bounds_counted_without_pairs(spark, tiny):
