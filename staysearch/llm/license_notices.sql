@@ -8,7 +8,7 @@ WITH d AS (
   SELECT doc_id, len(w) AS n_words, list_filter(range(len(w)), i ->
            (w[i+1] = 'gnu' AND w[i+2] = 'general' AND w[i+3] = 'public' AND w[i+4] = 'license')
            OR (w[i+1] = 'apache' AND w[i+2] = 'license') OR (w[i+1] = 'cc' AND w[i+2] = 'by')
-           OR (w[i+1] = 'mit' AND w[i+2] = 'license')) AS at
+           OR (w[i+1] = 'mit' AND w[i+2] = 'license')) AS places
   FROM d
 )
-SELECT doc_id, n_words, len(at) AS n_base, list_min(at) AS first_word, list_max(at) AS last_word FROM p
+SELECT doc_id, n_words, len(places) AS n_base, list_min(places) AS first_word, list_max(places) AS last_word FROM p

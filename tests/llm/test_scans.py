@@ -2,6 +2,9 @@
 
 import re
 from datetime import datetime
+from pathlib import Path
+
+import duckdb
 
 from staysearch.llm import license_notices, personal_data, url_lists
 
@@ -55,3 +58,11 @@ def test_lists_apply_as_they_stood(spark):
                                      (6, "allow"), (7, "allow"), (8, "allow")]
     assert found[2][2] == "good.example.org" and found[0][2] is None
     assert {r.verdict for r in url_lists.judge_captures(captures, changes.limit(0)).collect()} == {"allow"}
+
+
+def test_phrases_as_sql_finds_them(spark, small):
+    database = duckdb.connect()
+    database.execute(f"CREATE VIEW documents AS SELECT * FROM '{small}/documents.parquet'")
+    expected = database.execute(Path(license_notices.__file__).with_suffix(".sql").read_text()).fetchall()
+    found = license_notices.find_notices(spark.read.parquet(f"{small}/documents.parquet"))
+    assert sorted(map(tuple, found.select("doc_id", "n_words", "n_base", "first_word", "last_word").collect())) == sorted(expected)
