@@ -131,6 +131,11 @@ def run_summary(spark: SparkSession, root: str, max_errors: int | None = 100) ->
     return BLD.summarize(norm, max_errors)
 
 
+def build_dry_run(spark: SparkSession, root: str, max_errors: int | None = 100) -> DataFrame:
+    """Check the full file without building: the summary that a build of it would have; no table is written."""
+    return run_summary(spark, root, max_errors)
+
+
 def error_budget_check(spark: SparkSession, root: str, max_errors: int | None = 100) -> DataFrame:
     """Per file: error lines against the budget and whether a build must abort."""
     return BLD.budget_check(Workspace(spark, root).norm, max_errors)
