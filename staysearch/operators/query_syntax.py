@@ -109,7 +109,7 @@ def _tokens(text: str) -> list[tuple[str, object]]:
             out.append((ch, text[i + 1:j]))
             i = j
         else:
-            j, buf, escaped = i, [], False
+            j, buf, escaped, wild = i, [], False, False
             while j < n and text[j] not in _STOP_CHARS:
                 if text[j] == "\\" and j + 1 < n:
                     buf.append(text[j + 1])
@@ -117,9 +117,12 @@ def _tokens(text: str) -> list[tuple[str, object]]:
                     j += 2
                     continue
                 buf.append(text[j])
+                wild |= text[j] in "*?"
                 j += 1
             word = "".join(buf)
-            if not escaped and word in ("AND", "OR", "NOT"):
+            if wild:
+                out.append(("PATTERN", text[i:j]))  # with its backslashes, which tell plain characters from wildcards
+            elif not escaped and word in ("AND", "OR", "NOT"):
                 out.append((word, word))
             else:
                 out.append(("WORD", word))
@@ -196,10 +199,10 @@ class _Reader:
 
     def clause(self, field_name: str):
         kind, value = self.peek()
-        if kind == "WORD" and self.peek(1)[0] == ":":
+        if kind in ("WORD", "PATTERN") and self.peek(1)[0] == ":":
             self.take()
             self.take()
-            if value == "*" and self.peek() == ("WORD", "*"):
+            if value == "*" and self.peek() == ("PATTERN", "*"):
                 self.take()
                 return self.boost(Leaf("all", None))
             return self.clause(value)
@@ -225,9 +228,9 @@ class _Reader:
                 if edits not in (0, 1, 2):
                     raise QuerySyntaxError("a fuzzy term allows 0, 1 or 2 edits")
                 return self.boost(Leaf("fuzzy", field_name, value, edits=edits))
-            if "*" in value or "?" in value:
-                return self.boost(Leaf("wildcard", field_name, value))
             return self.boost(Leaf("term", field_name, value))
+        if kind == "PATTERN":
+            return self.boost(Leaf("wildcard", field_name, value))
         raise QuerySyntaxError(f"unexpected {value!r}")
 
 

@@ -209,24 +209,14 @@ def phrase_hits(index: SearchIndex, field: str, phrase: str, stop_words, corpus:
     return freq.join(F.broadcast(idf_sum), "field").select("doc_key", "freq", score.alias("score"))
 
 
-def wildcard_regex(pattern: str) -> str:
-    """Anchored regular expression of a ``*`` / ``?`` wildcard pattern."""
-    parts = []
-    for ch in pattern:
-        if ch == "*":
-            parts.append(".*")
-        elif ch == "?":
-            parts.append(".")
-        else:
-            parts.append(regex.escape(ch))
-    return "^" + "".join(parts) + "$"
-
-
 def wildcard_like(pattern: str) -> str:
-    """SQL LIKE pattern of a ``*`` / ``?`` wildcard pattern (escape ``\\``)."""
+    """SQL LIKE pattern of a ``*`` / ``?`` wildcard pattern, in which a backslash makes the next character plain."""
     out = []
-    for ch in pattern:
-        if ch == "*":
+    characters = iter(pattern)
+    for ch in characters:
+        if ch == "\\" and (plain := next(characters, None)):
+            out.append("\\" + plain if plain in "%_\\" else plain)
+        elif ch == "*":
             out.append("%")
         elif ch == "?":
             out.append("_")

@@ -44,11 +44,6 @@ class Workspace:
         """Cleaned listing lines (copies of a line included)."""
         return C.normalize_lines(self.lines)
 
-    @cached_property
-    def distinct_norm(self) -> DataFrame:
-        """Cleaned listing lines, one row per row_no."""
-        return C.normalize_lines(C.distinct_lines(self.lines))
-
     @cached_property
     def properties(self) -> DataFrame:
         return C.current_properties(self.norm)
@@ -74,6 +69,3 @@ class Workspace:
             self._indexes[key] = built.write(scratch_path(self.spark, "postings"))
         return self._indexes[key]
 
-    def property_ids(self, doc_keys: DataFrame) -> DataFrame:
-        """Turn the text ``doc_key`` of property hits back into the bigint ``id``."""
-        return doc_keys.withColumn("id", F.col("doc_key").cast("bigint")).drop("doc_key")

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from staysearch.operators.query_syntax import MUST, MUST_NOT, SHOULD, Group, QuerySyntaxError, parse_query
-from staysearch.operators.search import analyze_text, osa_distance
+from staysearch.operators.search import analyze_text, osa_distance, wildcard_like
 from staysearch.plans import searches
 from staysearch.plans.context import Workspace
 from staysearch.plans.query_string import query_string_search
@@ -54,6 +54,12 @@ def test_leaf_kinds():
     assert [(n.kind, n.text) for _, n in tree.clauses[8:]] == [("term", "a:b"), ("term", "wi-fi")]
 
 
+def test_a_backslash_makes_wildcards_plain():
+    plain, mixed = (clause for _, clause in parse_query("a\\*b a\\*b*").clauses)
+    assert (plain.kind, plain.text) == ("term", "a*b")
+    assert (mixed.kind, wildcard_like(mixed.text)) == ("wildcard", "a*b%")
+
+
 @pytest.mark.parametrize("bad", ['"open', "(a OR b", "a OR", "AND a", "a)", "price:[1 2]", "a^x", "a]", "b }", "a~1.2.3"])
 def test_syntax_errors(bad):
     with pytest.raises(QuerySyntaxError):
