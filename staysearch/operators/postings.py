@@ -10,13 +10,11 @@ sorted token positions.  Two extra columns make scoring shuffle-free:
   its first term), so per-field document counts and mean lengths are plain
   filtered aggregates over postings.
 
-Each field is its own union branch.  A filter on ``field`` prunes the other
-branches at planning time, so a query on one field tokenises only that
-field.  Inside a branch the aggregate groups by the collection key, which is
-already the partitioning of the collection, so building postings adds no
-shuffle.  Written with ``SearchIndex.write``, the table is partitioned by
-corpus and field and sorted by term, so ``term IN (...)`` filters prune
-folders and row groups.
+All fields of a document are analysed in one pass over its collection.  The
+aggregate groups by the collection key, which is already the partitioning of
+the collection, so building postings adds no shuffle.  Written with
+``SearchIndex.write``, the table is partitioned by corpus and field and sorted
+by term, so ``term IN (...)`` filters prune folders and row groups.
 """
 
 from __future__ import annotations
@@ -39,28 +37,35 @@ def field_text(docs: DataFrame, field: str):
     return F.col(field)
 
 
-def field_postings(docs: DataFrame, corpus: str, field: str, analyzer: str, stop_words: list[str]) -> DataFrame:
-    """Postings of one field of one collection."""
-    key = COLLECTION_KEYS[corpus]
-    terms = docs.select(F.col(key).alias("_key"), A.analyze(field_text(docs, field), analyzer, stop_words).alias("_terms"))
+def collection_postings(docs: DataFrame, corpus: str, fields: list[str], stop_words: list[str]) -> DataFrame:
+    """Postings of some fields of one collection, from one read of its documents."""
+    analyzers = FIELD_ANALYZERS[corpus]
+    terms = docs.select(
+        F.col(COLLECTION_KEYS[corpus]).alias("_key"),
+        *[A.analyze(field_text(docs, f), analyzers[f], stop_words).alias(f"_{f}") for f in fields],
+    )
+    per_field = terms.select(
+        "_key", F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"_{f}").alias("_terms")) for f in fields]))
+    )
     # Per-document length and first-term position are computed once per
-    # document, before the explode, never per token.
-    measured = terms.select(
+    # document field, before the explode, never per token.
+    measured = per_field.select(
         "_key",
+        "field",
         "_terms",
         A.term_count(F.col("_terms")).alias("dl"),
         (F.array_position(F.transform("_terms", lambda t: t.isNotNull()), True) - 1).cast("int").alias("_first"),
     )
     exploded = measured.select(
-        "_key", "dl", "_first", F.posexplode_outer("_terms").alias("pos", "term")
+        "_key", "field", "dl", "_first", F.posexplode("_terms").alias("pos", "term")
     ).where(F.col("term").isNotNull())
-    grouped = exploded.groupBy("_key", "dl", "_first", "term").agg(
+    grouped = exploded.groupBy("_key", "field", "dl", "_first", "term").agg(
         F.count("*").cast("int").alias("tf"),
         F.array_sort(F.collect_list(F.col("pos").cast("int"))).alias("positions"),
     )
     return grouped.select(
         F.lit(corpus).alias("corpus"),
-        F.lit(field).alias("field"),
+        "field",
         "term",
         F.col("_key").cast("string").alias("doc_key"),
         "tf",
@@ -121,9 +126,9 @@ class SearchIndex:
         for corpus, docs in (("properties", properties), ("hosts", hosts)):
             if docs is None:
                 continue
-            for field, analyzer in FIELD_ANALYZERS[corpus].items():
-                if fields is None or field in fields:
-                    branches.append(field_postings(docs, corpus, field, analyzer, stop_words))
+            wanted = [f for f in FIELD_ANALYZERS[corpus] if fields is None or f in fields]
+            if wanted:
+                branches.append(collection_postings(docs, corpus, wanted, stop_words))
         if not branches:
             raise ValueError("no collection field to index")
         return cls(reduce(DataFrame.unionByName, branches))

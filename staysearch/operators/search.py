@@ -73,6 +73,14 @@ def bm25_weight(tf: Column, dl: Column, avg_dl: Column, k1: float = K1, b: float
     return tf / (tf + k1 * (1 - b + b * dl / avg_dl))
 
 
+def total_score(weights: str = "w") -> Column:
+    """Sum of a document's score parts, smallest first, so that equal parts give equal scores in every run.
+
+    A document has at most one part for each field and query term.
+    """
+    return F.aggregate(F.array_sort(F.collect_list(weights)), F.lit(0.0), lambda total, w: total + w)
+
+
 def _clause_table(spark: SparkSession, clauses: list[tuple[int, str, dict]]) -> DataFrame:
     """Broadcastable (clause, field, term, weight) rows of parsed query clauses."""
     rows = [(c, f, t, float(w)) for c, f, terms in clauses for t, w in terms.items()]
@@ -120,7 +128,7 @@ def bm25_hits(index: SearchIndex, field: str, text: str | None, stop_words, corp
     """(doc_key, score, matched) of every document matching a query term."""
     terms = field_terms(field, text, stop_words)
     scored = scored_postings(index, [(0, field, terms)], corpus)
-    return scored.groupBy("doc_key").agg(F.sum("w").alias("score"), F.count("*").alias("matched"))
+    return scored.groupBy("doc_key").agg(total_score().alias("score"), F.count("*").alias("matched"))
 
 
 def multi_clause_hits(

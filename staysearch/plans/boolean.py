@@ -50,7 +50,7 @@ def bool_must_must(
 ) -> DataFrame:
     """Numeric comparison (cent rules) AND text match; the numeric clause adds 1.0."""
     P.check_column(column, P.DECIMAL_COLUMNS)
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     parts = [
         _text_clause(ws, 0, field, text),
         _predicate_clause(ws.properties, 1, P.cent_rule(F.col(column), op, value)),
@@ -70,7 +70,7 @@ def bool_must_not(
 ) -> DataFrame:
     """Integer condition AND NOT text; every hit scores 1.0, smallest ids first."""
     P.check_column(column, P.INT_COLUMNS)
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     parts = [_predicate_clause(ws.properties, 0, P.int_comparison(F.col(column), op, value))]
     occurs = {0: "must"}
     if S.field_terms(field, excluded, ws.stop_words):
@@ -91,7 +91,7 @@ def bool_should(
 ) -> DataFrame:
     """Text OR integer condition; a document meeting both ranks higher."""
     P.check_column(column, P.INT_COLUMNS)
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     parts = [
         _text_clause(ws, 0, field, text),
         _predicate_clause(ws.properties, 1, P.int_comparison(F.col(column), op, value)),
@@ -113,7 +113,7 @@ def bool_advanced(
 ) -> DataFrame:
     """Required text, NOT a closed numeric range (missing values stay), optional text adds score."""
     P.check_column(column, P.DECIMAL_COLUMNS)
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     parts = [
         _text_clause(ws, 0, field, text),
         _predicate_clause(ws.properties, 1, F.col(column).between(low, high), 0.0),
@@ -134,7 +134,7 @@ def bool_filter(
     k: int = 10,
 ) -> DataFrame:
     """Text search restricted by unscored filters: price range, category label, host flag."""
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     props = ws.properties
     cond = F.lit(True)
     if price_min is not None or price_max is not None:

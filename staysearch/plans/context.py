@@ -8,6 +8,10 @@ fresh folder under the session's checkpoint root.  Writing cuts the lineage:
 the searches that follow scan Parquet with partition pruning on the field
 and row-group pruning on the sorted terms instead of re-tokenising text, and
 a lost executor only costs the re-read of a file.
+
+A ``StoredWorkspace`` opens collections and an index that ``index_store``
+wrote.  Every search, filter, facet and card job takes one in place of the
+folder of landed tables, and then reads no listing lines.
 """
 
 from __future__ import annotations
@@ -15,7 +19,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staysearch.functions.analysis import load_stop_words
 from staysearch.operators import collections as C
@@ -32,6 +35,11 @@ class Workspace:
         self.root = root
         self._indexes: dict[tuple, SearchIndex] = {}
 
+    @classmethod
+    def of(cls, spark: SparkSession, root: str | Workspace) -> Workspace:
+        """The workspace of a folder of landed tables; an open workspace stays as it is."""
+        return root if isinstance(root, Workspace) else cls(spark, root)
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
@@ -69,3 +77,25 @@ class Workspace:
             self._indexes[key] = built.write(scratch_path(self.spark, "postings"))
         return self._indexes[key]
 
+
+class StoredWorkspace(Workspace):
+    """Collections, stop words and postings stored under ``root``, searched as they are."""
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}")
+
+    @cached_property
+    def properties(self) -> DataFrame:
+        return self.table("properties")
+
+    @cached_property
+    def hosts(self) -> DataFrame:
+        return self.table("hosts")
+
+    @cached_property
+    def stored_index(self) -> SearchIndex:
+        return SearchIndex.read(self.spark, f"{self.root.rstrip('/')}/postings", with_totals=True)
+
+    def index(self, fields: list[str] | None = None, corpora=("properties", "hosts")) -> SearchIndex:
+        """The stored index; it holds every field of both collections."""
+        return self.stored_index

@@ -51,13 +51,13 @@ def top_labels(long: DataFrame, n: int, keys=("dim",)) -> DataFrame:
 
 def facet_all_dims(spark: SparkSession, root: str, text: str = "pool", n: int = 100) -> DataFrame:
     """Best ``n`` labels per property dimension among all hits of a contents search."""
-    hits = _property_hits(Workspace(spark, root), text)
+    hits = _property_hits(Workspace.of(spark, root), text)
     return top_labels(stack_dims(hits, PROPERTY_DIMS), n).select("dim", "label", "n", "rank")
 
 
 def facet_top_children(spark: SparkSession, root: str, text: str = "yoga", n: int = 10) -> DataFrame:
     """Best ``n`` response-time labels among hosts matching a contents search."""
-    hits = _host_hits(Workspace(spark, root), text)
+    hits = _host_hits(Workspace.of(spark, root), text)
     long = stack_dims(hits, ("host_response_time",))
     return top_labels(long, n).select("label", "n", "rank")
 
@@ -73,7 +73,7 @@ def host_since_period(c) -> F.Column:
 
 def facet_host_since_ranges(spark: SparkSession, root: str, text: str = "yoga") -> DataFrame:
     """Matching hosts counted per fixed host-since period; every period listed."""
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     hits = _host_hits(ws, text)
     counts = hits.select(host_since_period(F.col("host_since")).alias("label")).where(
         F.col("label").isNotNull()
@@ -92,7 +92,7 @@ def drill_down_label(
     k: int = 10,
 ) -> DataFrame:
     """Contents search restricted to labels: OR within a dimension, AND across; scores unchanged."""
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     hits = _property_hits(ws, text)
     by_dim: dict[str, list[str]] = {}
     for dim, label in selections:
@@ -110,14 +110,14 @@ def drill_down_range(spark: SparkSession, root: str, text: str = "yoga", label:
     if label not in periods:
         raise ValueError(f"unknown period {label!r}; use one of {tuple(periods)}")
     _, first, last = periods[label]
-    hits = _host_hits(Workspace(spark, root), text)
+    hits = _host_hits(Workspace.of(spark, root), text)
     hits = hits.where(F.col("host_since").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
     return S.top_k(hits.select("host_id", "score"), k, [F.desc("score"), F.asc("host_id")])
 
 
 def label_catalogue(spark: SparkSession, root: str) -> DataFrame:
     """Every category label with its document count and number of original spellings."""
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     props = ws.properties.select(
         F.inline(F.array(
             F.struct(F.lit("neighbourhood_cleansed").alias("dim"), F.col("neighbourhood_cleansed").alias("label"),

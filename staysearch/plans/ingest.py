@@ -20,7 +20,7 @@ from staysearch.sources.text_lines import parse_lines
 
 
 def _per_line(spark: SparkSession, root: str, *cols, where=None) -> DataFrame:
-    norm = Workspace(spark, root).norm
+    norm = Workspace.of(spark, root).norm
     if where is not None:
         norm = norm.where(where)
     return C.distinct_lines(norm.select("row_no", *cols))
@@ -104,7 +104,7 @@ def tokens_standard(spark: SparkSession, root: str, column: str = "name") -> Dat
 
 def tokens_english(spark: SparkSession, root: str, column: str = "description") -> DataFrame:
     """English terms (stop words dropped, Porter-stemmed) with positions of every line."""
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     lines = C.distinct_lines(ws.norm.select("row_no", column))
     terms = lines.select("row_no", F.posexplode(A.english(F.col(column), ws.stop_words)).alias("pos", "term"))
     return terms.where(F.col("term").isNotNull()).select("row_no", F.col("pos").cast("int").alias("pos"), "term")
@@ -112,22 +112,22 @@ def tokens_english(spark: SparkSession, root: str, column: str = "description")
 
 def current_properties(spark: SparkSession, root: str) -> DataFrame:
     """Current properties after every file: one row per listing id, from its latest line."""
-    return Workspace(spark, root).properties
+    return Workspace.of(spark, root).properties
 
 
 def current_hosts(spark: SparkSession, root: str) -> DataFrame:
     """Current hosts after every file: in the latest file naming a host, its first line."""
-    return Workspace(spark, root).hosts.select("host_id", "source_load_no", "source_row_no", "host_name")
+    return Workspace.of(spark, root).hosts.select("host_id", "source_load_no", "source_row_no", "host_name")
 
 
 def rejects_by_reason(spark: SparkSession, root: str) -> DataFrame:
     """Rejected listing lines counted per file and reason."""
-    return C.rejects_by_reason(Workspace(spark, root).norm)
+    return C.rejects_by_reason(Workspace.of(spark, root).norm)
 
 
 def run_summary(spark: SparkSession, root: str, max_errors: int | None = 100) -> DataFrame:
     """Summary of a build over the full file (load 0): lines, properties, hosts, errors, abort."""
-    norm = Workspace(spark, root).norm.where(F.col("load_no") == 0)
+    norm = Workspace.of(spark, root).norm.where(F.col("load_no") == 0)
     return BLD.summarize(norm, max_errors)
 
 
@@ -138,7 +138,7 @@ def build_dry_run(spark: SparkSession, root: str, max_errors: int | None = 100)
 
 def error_budget_check(spark: SparkSession, root: str, max_errors: int | None = 100) -> DataFrame:
     """Per file: error lines against the budget and whether a build must abort."""
-    return BLD.budget_check(Workspace(spark, root).norm, max_errors)
+    return BLD.budget_check(Workspace.of(spark, root).norm, max_errors)
 
 
 def build_collections(spark: SparkSession, root: str, max_errors: int | None = None, out_dir: str | None = None) -> DataFrame:
@@ -148,7 +148,7 @@ def build_collections(spark: SparkSession, root: str, max_errors: int | None = N
     root by default), then reads the written tables back:
     ``(entity, key, source_row_no)``.
     """
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     out = out_dir or scratch_path(spark, "build")
     BLD.run_build(spark, ws.lines.where(F.col("load_no") == 0), out, mode="rebuild", max_errors=max_errors)
     paths = BLD.output_paths(out)
@@ -168,7 +168,7 @@ def update_collections(spark: SparkSession, root: str, max_errors: int | None =
     writing a new one.  Returns ``(id, source_row_no, host_id)`` of the final
     properties table.
     """
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     base = out_dir or scratch_path(spark, "update")
     loads = [r.load_no for r in ws.lines.select("load_no").distinct().orderBy("load_no").collect()]
     previous = None
@@ -185,4 +185,4 @@ def update_collections(spark: SparkSession, root: str, max_errors: int | None =
 
 def note_lines_parse(spark: SparkSession, root: str) -> DataFrame:
     """Parse ``id,body`` text lines into documents with an optional 32-bit id."""
-    return parse_lines(Workspace(spark, root).table("note_lines")).select("path", "line_no", "id", "body")
+    return parse_lines(Workspace.of(spark, root).table("note_lines")).select("path", "line_no", "id", "body")

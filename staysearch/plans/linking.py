@@ -21,7 +21,7 @@ from staysearch.plans.context import Workspace
 
 def host_join(spark: SparkSession, root: str) -> DataFrame:
     """Each current listing with its current host's name and strict superhost flag."""
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     hosts = ws.hosts.select("host_id", "host_name", "host_is_superhost")
     return ws.properties.select("id", "host_id").join(hosts, "host_id", "left").select(
         "id", "host_id", "host_name", "host_is_superhost"
@@ -30,7 +30,7 @@ def host_join(spark: SparkSession, root: str) -> DataFrame:
 
 def host_listings(spark: SparkSession, root: str) -> DataFrame:
     """Listing count and price span per host of the current properties."""
-    props = Workspace(spark, root).properties.where(F.col("host_id").isNotNull())
+    props = Workspace.of(spark, root).properties.where(F.col("host_id").isNotNull())
     return props.groupBy("host_id").agg(
         F.count("*").alias("listings"),
         F.count("price").alias("priced"),
@@ -41,7 +41,7 @@ def host_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def host_semi(spark: SparkSession, root: str, text: str = "superhost yoga", superhost: int | None = None) -> DataFrame:
     """Listings whose current host contains every term of ``text`` in its contents."""
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     terms = S.field_terms("contents", text, ws.stop_words)
     hits = S.bm25_hits(ws.index(["contents"], ("hosts",)), "contents", text, ws.stop_words, corpus="hosts")
     matching = hits.where(F.col("matched") == len(terms)).select(F.col("doc_key").alias("host_id"))
@@ -64,7 +64,7 @@ def listings_of_host(
     With text, only BM25 hits remain, scored with statistics over all
     current properties.
     """
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     props = ws.properties.where(F.col("host_id").isNotNull())
     if host_id is None:
         busiest = props.groupBy("host_id").count().orderBy(F.desc("count"), F.asc("host_id")).first()
@@ -83,7 +83,7 @@ def listings_of_host(
 
 def result_cards(spark: SparkSession, root: str, field: str = "description", text: str = "pool beach", k: int = 10) -> DataFrame:
     """Listing cards of a BM25 page: rank, name, price, type, host name, description snippet."""
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     page = S.with_rank(Q.term_search_bm25(spark, root, field, text, k), [F.desc("score"), F.asc("id")])
     props = ws.properties.join(F.broadcast(page.select("id")), "id", "left_semi")
     cards = page.join(props, "id").join(
@@ -97,7 +97,7 @@ def result_cards(spark: SparkSession, root: str, field: str = "description", tex
 
 def host_cards(spark: SparkSession, root: str, field: str = "host_about", text: str = "yoga", k: int = 10) -> DataFrame:
     """Host cards of a host search page, with about-text snippet and listing count."""
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     page = S.with_rank(Q.host_text_search(spark, root, field, text, k), [F.desc("score"), F.asc("host_id")])
     keys = F.broadcast(page.select("host_id"))
     listings = ws.properties.join(keys, "host_id", "left_semi").groupBy("host_id").agg(F.count("*").alias("listings"))
@@ -110,7 +110,7 @@ def host_cards(spark: SparkSession, root: str, field: str = "host_about", text:
 
 def mixed_result_cards(spark: SparkSession, root: str, text: str = "pool yoga", k: int = 10) -> DataFrame:
     """Cards of a two-collection page: origin tag, title and snippet."""
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     page = S.with_rank(
         Q.multi_corpus_search(spark, root, text, k), [F.desc("score"), F.asc("corpus"), F.asc("doc_key")]
     )

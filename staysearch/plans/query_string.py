@@ -221,7 +221,7 @@ def query_string_search(
     """
     if target not in FIELD_ANALYZERS:
         raise ValueError(f"target must be one of {tuple(FIELD_ANALYZERS)}")
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     tree = parse_query(query, default_field=default_field, fuzzy_edits=fuzzy_edits)
     plan = _Plan(ws, target, allow_leading_wildcard)
     plan.check(tree)

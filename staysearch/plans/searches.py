@@ -35,14 +35,14 @@ def _ids(df: DataFrame) -> DataFrame:
 
 def term_search_bm25(spark: SparkSession, root: str, field: str = "description", text: str = "pool beach", k: int = 10) -> DataFrame:
     """The ``k`` best current properties for ``text`` on one field by BM25."""
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     hits = S.bm25_hits(ws.index([field], ("properties",)), field, text, ws.stop_words)
     return S.top_k(_ids(hits).select("id", "score"), k, best_first())
 
 
 def terms_and(spark: SparkSession, root: str, field: str = "description", text: str = "pool beach", k: int = 10) -> DataFrame:
     """BM25 search where a hit must contain every distinct query term."""
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     wanted = len(S.field_terms(field, text, ws.stop_words))
     hits = S.bm25_hits(ws.index([field], ("properties",)), field, text, ws.stop_words)
     return S.top_k(_ids(hits.where(F.col("matched") == wanted)).select("id", "score"), k, best_first())
@@ -52,7 +52,7 @@ def terms_not(
     spark: SparkSession, root: str, field: str = "description", text: str = "pool", excluded: str = "beach", k: int = 10
 ) -> DataFrame:
     """BM25 hits of ``text`` that contain none of the terms of ``excluded``."""
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     index = ws.index([field], ("properties",))
     hits = S.bm25_hits(index, field, text, ws.stop_words)
     banned = sorted(S.field_terms(field, excluded, ws.stop_words))
@@ -71,7 +71,7 @@ def terms_group(
     k: int = 10,
 ) -> DataFrame:
     """All groups must match (any term of the group's text in its field); scores add up."""
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     clauses = [(i, f, S.field_terms(f, t, ws.stop_words)) for i, (f, t) in enumerate(groups)]
     if any(not terms for _, _, terms in clauses):
         return spark.createDataFrame([], "id bigint, score double")
@@ -83,7 +83,7 @@ def terms_group(
 
 def phrase_match(spark: SparkSession, root: str, field: str = "description", phrase: str = "ocean view", k: int = 10) -> DataFrame:
     """Listings holding the analysed phrase at consecutive positions, by phrase BM25."""
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     hits = S.phrase_hits(ws.index([field], ("properties",)), field, phrase, ws.stop_words)
     return S.top_k(_ids(hits).select("id", "freq", "score"), k, best_first())
 
@@ -95,7 +95,7 @@ def wildcard_terms(
     pattern = pattern.lower()
     if not allow_leading and pattern[:1] in ("*", "?"):
         raise ValueError("a pattern may not start with '*' or '?' unless allow_leading is set")
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     index = ws.index([field], ("properties",))
     docs = S.matching_terms_like(index, "properties", field, S.wildcard_like(pattern)).select("doc_key").distinct()
     return S.top_k(_ids(docs).select("id", F.lit(1.0).alias("score")), k, [F.asc("id")])
@@ -106,7 +106,7 @@ def fuzzy_terms(spark: SparkSession, root: str, field: str = "description", word
     if max_edits not in (0, 1, 2):
         raise ValueError("max_edits must be 0, 1 or 2")
     word = word.lower()
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     index = ws.index([field], ("properties",))
     post = index.postings.where((F.col("corpus") == "properties") & (F.col("field") == field))
     matches = S.fuzzy_vocabulary(index, "properties", field, word, max_edits)
@@ -122,7 +122,7 @@ def boosted_or(
     k: int = 10,
 ) -> DataFrame:
     """OR search where each word's BM25 score is multiplied by its boost."""
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     weights: dict[str, float] = {}
     for word, boost in words:
         if boost <= 0:
@@ -130,7 +130,7 @@ def boosted_or(
         for term, n in S.field_terms(field, word, ws.stop_words).items():
             weights[term] = weights.get(term, 0.0) + boost * n
     scored = S.scored_postings(ws.index([field], ("properties",)), [(0, field, weights)])
-    hits = scored.groupBy("doc_key").agg(F.sum("w").alias("score"))
+    hits = scored.groupBy("doc_key").agg(S.total_score().alias("score"))
     return S.top_k(_ids(hits).select("id", "score"), k, best_first())
 
 
@@ -138,23 +138,23 @@ def multi_field_search(
     spark: SparkSession, root: str, text: str = "pool beach", fields: tuple = MULTI_FIELDS, k: int = 10
 ) -> DataFrame:
     """Each word may match in any of the fields; per-field BM25 scores add up."""
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     clauses = [(i, f, S.field_terms(f, text, ws.stop_words)) for i, f in enumerate(fields)]
     scored = S.scored_postings(ws.index(list(fields), ("properties",)), clauses)
-    hits = scored.groupBy("doc_key").agg(F.sum("w").alias("score"))
+    hits = scored.groupBy("doc_key").agg(S.total_score().alias("score"))
     return S.top_k(_ids(hits).select("id", "score"), k, best_first())
 
 
 def host_text_search(spark: SparkSession, root: str, field: str = "host_about", text: str = "yoga", k: int = 10) -> DataFrame:
     """The ``k`` best current hosts for ``text`` on one host field by BM25."""
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     hits = S.bm25_hits(ws.index([field], ("hosts",)), field, text, ws.stop_words, corpus="hosts")
     return S.top_k(hits.select(F.col("doc_key").alias("host_id"), "score"), k, [F.desc("score"), F.asc("host_id")])
 
 
 def hit_count(spark: SparkSession, root: str, field: str = "description", text: str = "pool beach") -> DataFrame:
     """Exact number of hits of a text search and the size of its first page of 10."""
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     hits = S.bm25_hits(ws.index([field], ("properties",)), field, text, ws.stop_words)
     return hits.agg(F.count("*").alias("total_hits")).select(
         "total_hits", F.least(F.col("total_hits"), F.lit(10)).cast("int").alias("page_size")
@@ -167,18 +167,18 @@ def amenity_contains(spark: SparkSession, root: str, text: str = "pool", mode: s
         return term_search_bm25(spark, root, field="amenity", text=text, k=k)
     if mode != "exact":
         raise ValueError("mode must be 'terms' or 'exact'")
-    props = Workspace(spark, root).properties
+    props = Workspace.of(spark, root).properties
     hits = props.where(F.array_contains("amenity", text)).select("id", F.lit(1.0).alias("score"))
     return S.top_k(hits, k, best_first())
 
 
 def multi_corpus_search(spark: SparkSession, root: str, text: str = "pool yoga", k: int = 10) -> DataFrame:
     """Properties and hosts searched as one collection, statistics over the union."""
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     clauses = [(i, f, S.field_terms(f, text, ws.stop_words)) for i, f in enumerate(MULTI_CORPUS_FIELDS)]
     index = ws.index(list(MULTI_CORPUS_FIELDS))
     scored = S.scored_postings(index, clauses, corpus=None, per_corpus_stats=False)
-    hits = scored.groupBy("corpus", "doc_key").agg(F.sum("w").alias("score"))
+    hits = scored.groupBy("corpus", "doc_key").agg(S.total_score().alias("score"))
     return S.top_k(hits, k, [F.desc("score"), F.asc("corpus"), F.asc("doc_key")])
 
 
@@ -188,7 +188,7 @@ def tfidf_topk(spark: SparkSession, root: str, text: str = "pool view", k: int =
     ``score = sum over distinct query tokens of sqrt(tf) * (1 + ln((N+1)/(df+1)))^2 / sqrt(dl)``
     with standard tokens, N the documents with at least one token.
     """
-    ws = Workspace(spark, root)
+    ws = Workspace.of(spark, root)
     query = sorted({t for _, t in S.analyze_text(text, "standard", [])})
     docs = parse_lines(ws.table("note_lines")).select(
         "path", "line_no", "id", standard(F.col("body")).alias("tokens")
