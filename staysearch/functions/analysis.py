@@ -12,12 +12,14 @@ analyser drops leaves a null in its slot, so positions keep their gaps and
   dropped and the rest is Porter-stemmed.
 * ``keyword``: the whole trimmed, lower-cased value as one term.
 
-Tokenising is a JVM regex; only stemming runs in Python, through an Arrow
-UDF that stems each distinct word of a batch once.
+Tokenising is a JVM regex.  Two Arrow UDFs run in Python: one stems each
+distinct word of a batch once, the other groups a document's terms, which
+keeps them in their row where a ``groupBy`` would shuffle every token.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -35,6 +37,9 @@ ANALYZERS = ("standard", "english", "keyword")
 # Upper bound on the stop-word list that is inlined into query plans.
 MAX_STOP_WORDS = 10_000
 
+# A term of a text with its sorted positions.
+TERM_POSITIONS = T.StructType().add("term", T.StringType()).add("positions", T.ArrayType(T.IntegerType()))
+
 
 @F.arrow_udf(T.ArrayType(T.StringType()))
 def stem_terms(terms: pa.Array) -> pa.Array:
@@ -49,6 +54,29 @@ def stem_terms(terms: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, stemmed, mask=terms.is_null())
 
 
+@F.arrow_udf(T.ArrayType(TERM_POSITIONS))
+def term_positions(terms: pa.Array) -> pa.Array:
+    """The distinct non-null terms of each array with their sorted positions in it; a null array has none."""
+    if isinstance(terms, pa.ChunkedArray):
+        terms = terms.combine_chunks()
+    lengths = pc.fill_null(pc.list_value_length(terms), 0).to_numpy(zero_copy_only=False)
+    encoded = pc.list_flatten(terms).dictionary_encode()
+    codes = pc.fill_null(encoded.indices, -1).to_numpy(zero_copy_only=False)
+    rows = np.repeat(np.arange(len(terms)), lengths)
+    positions = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    kept = codes >= 0
+    codes, rows, positions = codes[kept], rows[kept], positions[kept]
+    order = np.lexsort((codes, rows))  # stable, so positions stay sorted
+    codes, rows, positions = codes[order], rows[order], positions[order]
+    starts = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(codes, prepend=-1) != 0))
+    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(codes)), pa.int32()), pa.array(positions, pa.int32()))
+    words = encoded.dictionary.take(pa.array(codes[starts]))
+    offsets = np.searchsorted(rows[starts], np.arange(len(terms) + 1))
+    return pa.ListArray.from_arrays(
+        pa.array(offsets, pa.int32()), pa.StructArray.from_arrays([words, lists], ["term", "positions"])
+    )
+
+
 def standard(text) -> Column:
     return F.regexp_extract_all(F.lower(N.col(text)), F.lit(STANDARD_TOKEN), 0)
 
@@ -81,11 +109,6 @@ def analyze(text, analyzer: str, stop_words: list[str]) -> Column:
     raise ValueError(f"unknown analyser {analyzer!r}")
 
 
-def term_count(terms: Column) -> Column:
-    """Number of kept terms (the field length used by scoring)."""
-    return F.size(F.filter(terms, lambda t: t.isNotNull()))
-
-
 def load_stop_words(stop_words_df: DataFrame) -> list[str]:
     """The stop-word table as a sorted Python list (checked to stay small)."""
     rows = stop_words_df.select("word").where(F.col("word").isNotNull()).distinct().limit(MAX_STOP_WORDS + 1).collect()

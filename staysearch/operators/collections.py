@@ -156,7 +156,7 @@ def host_candidates(norm: DataFrame) -> DataFrame:
     return norm.where(ok & F.col("host_key").isNotNull())
 
 
-def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
     """The first row of every ``key`` in ``order`` (planned as a partial top-1)."""
     w = Window.partitionBy(key).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")

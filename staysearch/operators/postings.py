@@ -10,11 +10,11 @@ sorted token positions.  Two extra columns make scoring shuffle-free:
   its first term), so per-field document counts and mean lengths are plain
   filtered aggregates over postings.
 
-All fields of a document are analysed in one pass over its collection.  The
-aggregate groups by the collection key, which is already the partitioning of
-the collection, so building postings adds no shuffle.  Written with
-``SearchIndex.write``, the table is partitioned by corpus and field and sorted
-by term, so ``term IN (...)`` filters prune folders and row groups.
+All fields of a document are analysed in one pass over its collection, and its
+terms are grouped inside its row, so building postings shuffles nothing.
+Written with ``SearchIndex.write``, the table is partitioned by corpus and
+field and sorted by term, so ``term IN (...)`` filters prune folders and row
+groups.
 """
 
 from __future__ import annotations
@@ -41,37 +41,29 @@ def collection_postings(docs: DataFrame, corpus: str, fields: list[str], stop_wo
     """Postings of some fields of one collection, from one read of its documents."""
     analyzers = FIELD_ANALYZERS[corpus]
     terms = docs.select(
-        F.col(COLLECTION_KEYS[corpus]).alias("_key"),
-        *[A.analyze(field_text(docs, f), analyzers[f], stop_words).alias(f"_{f}") for f in fields],
+        F.col(COLLECTION_KEYS[corpus]).cast("string").alias("doc_key"),
+        *[A.term_positions(A.analyze(field_text(docs, f), analyzers[f], stop_words)).alias(f"_{f}") for f in fields],
     )
     per_field = terms.select(
-        "_key", F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"_{f}").alias("_terms")) for f in fields]))
+        "doc_key", F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"_{f}").alias("_terms")) for f in fields]))
     )
-    # Per-document length and first-term position are computed once per
-    # document field, before the explode, never per token.
     measured = per_field.select(
-        "_key",
+        "doc_key",
         "field",
+        F.aggregate("_terms", F.lit(0), lambda n, t: n + F.size(t["positions"])).alias("dl"),
+        F.array_min(F.transform("_terms", lambda t: t["positions"][0])).alias("_first"),
         "_terms",
-        A.term_count(F.col("_terms")).alias("dl"),
-        (F.array_position(F.transform("_terms", lambda t: t.isNotNull()), True) - 1).cast("int").alias("_first"),
     )
-    exploded = measured.select(
-        "_key", "field", "dl", "_first", F.posexplode("_terms").alias("pos", "term")
-    ).where(F.col("term").isNotNull())
-    grouped = exploded.groupBy("_key", "field", "dl", "_first", "term").agg(
-        F.count("*").cast("int").alias("tf"),
-        F.array_sort(F.collect_list(F.col("pos").cast("int"))).alias("positions"),
-    )
-    return grouped.select(
+    postings = measured.select("doc_key", "field", "dl", "_first", F.inline("_terms"))
+    return postings.select(
         F.lit(corpus).alias("corpus"),
         "field",
         "term",
-        F.col("_key").cast("string").alias("doc_key"),
-        "tf",
+        "doc_key",
+        F.size("positions").alias("tf"),
         "positions",
-        F.col("dl").cast("int").alias("dl"),
-        (F.element_at("positions", 1) == F.col("_first")).alias("lead"),
+        "dl",
+        (F.col("positions")[0] == F.col("_first")).alias("lead"),
     )
 
 

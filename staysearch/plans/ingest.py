@@ -8,7 +8,7 @@ job returns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staysearch.functions import analysis as A
@@ -19,6 +19,13 @@ from staysearch.session import scratch_path
 from staysearch.sources.text_lines import parse_lines
 
 
+# Columns whose changes a listing's history names.
+COMPARED = (
+    "amenity", "bathrooms", "bedrooms", "description", "host_id", "name", "neighbourhood_cleansed", "number_of_reviews",
+    "price", "property_type", "review_scores_rating",
+)
+
+
 def _per_line(spark: SparkSession, root: str, *cols, where=None) -> DataFrame:
     norm = Workspace.of(spark, root).norm
     if where is not None:
@@ -110,6 +117,40 @@ def tokens_english(spark: SparkSession, root: str, column: str = "description")
     return terms.where(F.col("term").isNotNull()).select("row_no", F.col("pos").cast("int").alias("pos"), "term")
 
 
+def tokens_multivalued(spark: SparkSession, root: str) -> DataFrame:
+    """English terms of every line's amenities; positions run on across the items, as phrase search needs."""
+    stops = Workspace.of(spark, root).stop_words
+    tokens = F.transform("amenity", lambda item: A.english_tokens(item, stops))
+    items = F.flatten(F.transform("_tokens", lambda t, i: F.array_repeat(i, F.size(t))))
+    lines = _per_line(spark, root, "amenity").select("row_no", tokens.alias("_tokens"))
+    terms = lines.select("row_no", items.alias("_items"), A.stem_terms(F.flatten("_tokens")).alias("_terms"))
+    placed = terms.select("row_no", "_items", F.posexplode("_terms").alias("pos", "term")).where(F.col("term").isNotNull())
+    return placed.select("row_no", F.col("_items")[F.col("pos")].alias("item"), "pos", "term")
+
+
+def listing_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each listing, one per file that has it, with the price before and the columns that changed.
+
+    The history is written to ``out_dir``, by default a new folder under the
+    checkpoint root.  A listing has at most one version per file, so its
+    versions stay few however many lines repeat it.
+    """
+    accepted = C.property_candidates(Workspace.of(spark, root).norm).select("id", "load_no", "row_no", *COMPARED)
+    versions = C.latest_per_key(accepted, ["id", "load_no"], [F.desc("row_no")])
+    in_order = Window.partitionBy("id").orderBy("load_no")
+    before = F.col("_before")
+    changes = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(before[c]), F.lit(c)) for c in COMPARED]))
+    history = versions.select(
+        "*", F.lag(F.struct(*COMPARED)).over(in_order).alias("_before"), F.lead("load_no").over(in_order).alias("next_load_no")
+    ).select(
+        "id", "load_no", F.col("row_no").alias("source_row_no"), "next_load_no", "price", before["price"].alias("previous_price"),
+        F.when(before.isNull(), F.array().cast("array<string>")).otherwise(changes).alias("changed"),
+    )
+    out = out_dir or scratch_path(spark, "listing-history")
+    history.write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def current_properties(spark: SparkSession, root: str) -> DataFrame:
     """Current properties after every file: one row per listing id, from its latest line."""
     return Workspace.of(spark, root).properties
