@@ -18,8 +18,10 @@ Every function returns all hits with their scores; ``top_k`` cuts a page.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
 
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -217,6 +219,60 @@ def phrase_hits(index: SearchIndex, field: str, phrase: str, stop_words, corpus:
     return freq.join(F.broadcast(idf_sum), "field").select("doc_key", "freq", score.alias("score"))
 
 
+def smallest_slack(slots: list[dict]) -> int | None:
+    """Least slack with which a document's words can be placed as a phrase; None if they can't.
+
+    A slot holds a ``term``, its ``offset`` in the phrase and the sorted
+    ``positions`` of the term in the document.  The slack of a placement is the
+    largest minus the smallest position less offset; no position is used twice.
+    """
+    slots = sorted(slots, key=lambda s: (s["term"], s["offset"]))
+    best = None
+    for start in sorted({p - s["offset"] for s in slots for p in s["positions"]}):
+        latest, taken = start, {}
+        for slot in slots:
+            # The earliest free position from the start on; equal terms are placed in the order of their offsets.
+            earliest = max(start + slot["offset"], taken.get(slot["term"], -1) + 1)
+            i = bisect_left(slot["positions"], earliest)
+            if i == len(slot["positions"]):
+                return best  # nor can a later start place this slot
+            taken[slot["term"]] = slot["positions"][i]
+            latest = max(latest, slot["positions"][i] - slot["offset"])
+        best = latest - start if best is None else min(best, latest - start)
+    return best
+
+
+def phrase_slack(post: DataFrame, slots: DataFrame, keys: list[str]) -> DataFrame:
+    """Least slack of each phrase in every document that holds all its terms: (*keys, doc_key, slack).
+
+    ``slots`` has a row per phrase term: the phrase's ``keys`` (``field`` among
+    them), n_slots, term and offset.
+    """
+
+    @F.arrow_udf("int")
+    def slack(found: pa.Array) -> pa.Array:
+        return pa.array(map(smallest_slack, found.to_pylist()), pa.int32())
+
+    return (
+        post.join(slots, ["field", "term"])
+        .groupBy(*keys, "n_slots", "doc_key").agg(F.collect_list(F.struct("term", "offset", "positions")).alias("found"))
+        .where(F.size("found") == F.col("n_slots"))
+        .select(*keys, "doc_key", slack("found").alias("slack")).where("slack is not null")
+    )
+
+
+def near_phrase_hits(index: SearchIndex, field: str, phrase: str, slack: int, stop_words, corpus: str = "properties") -> DataFrame:
+    """Documents that hold the analysed phrase with at most ``slack`` positions of slack: (doc_key, slack)."""
+    if slack < 0:
+        raise ValueError("the slack must not be negative")
+    places = analyze_text(phrase, analyzer_for(field), stop_words)
+    rows = [(field, len(places), term, place - places[0][0]) for place, term in places]
+    slots = index.postings.sparkSession.createDataFrame(rows, "field string, n_slots int, term string, offset int")
+    terms = sorted({term for _, term in places})
+    post = index.postings.where((F.col("corpus") == corpus) & (F.col("field") == field) & F.col("term").isin(terms))
+    return phrase_slack(post, F.broadcast(slots), ["field"]).where(F.col("slack") <= slack).select("doc_key", "slack")
+
+
 def wildcard_like(pattern: str) -> str:
     """SQL LIKE pattern of a ``*`` / ``?`` wildcard pattern, in which a backslash makes the next character plain."""
     out = []
@@ -308,3 +364,13 @@ def osa_udf(word: str):
         return terms.map(lambda t: osa_distance(t, word)).astype("int32")
 
     return osa
+
+
+def edit_distance(a: Column, b: Column) -> Column:
+    """Edit distance of two words, adjacent swaps counting one."""
+
+    @F.arrow_udf("int")
+    def osa(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array(map(osa_distance, a.to_pylist(), b.to_pylist()), pa.int32())
+
+    return osa(a, b)

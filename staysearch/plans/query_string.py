@@ -5,7 +5,8 @@ nodes).  Every leaf becomes a Spark plan yielding ``(doc_key, score)``:
 
 * words: analysed with the field's analyser, BM25 over the postings;
 * phrases: consecutive positions in the postings (on a label field the
-  whole normalised label);
+  whole normalised label); with ``~n`` up to ``n`` positions of slack and a
+  constant score;
 * wildcards and text ranges: vocabulary terms of the field that match, with
   a constant score;
 * fuzzy words: vocabulary terms within the allowed edits, each scored by
@@ -89,8 +90,6 @@ class _Plan:
         if node.field not in self.text_fields:
             known = sorted([*self.text_fields, *self.typed_fields])
             raise QuerySyntaxError(f"unknown field {node.field!r} of {self.corpus}; fields are {known}")
-        if node.kind == "phrase" and node.slop:
-            raise QuerySyntaxError("proximity search ('\"...\"~n') is not supported")
         if node.kind == "wildcard" and node.text[:1] in ("*", "?") and not self.allow_leading:
             raise QuerySyntaxError("a wildcard may not start with '*' or '?' unless leading wildcards are allowed")
         self._fields.add(node.field)
@@ -148,6 +147,9 @@ class _Plan:
             slots = S.analyze_text(leaf.text, analyzer, self.ws.stop_words)
             if len(slots) <= 1:
                 return self.bm25(leaf.field, S.field_terms(leaf.field, leaf.text, self.ws.stop_words), leaf.boost)
+            if leaf.slop:
+                near = S.near_phrase_hits(self.index, leaf.field, leaf.text, leaf.slop, self.ws.stop_words, self.corpus)
+                return self.constant(near, leaf.boost)
             hits = S.phrase_hits(self.index, leaf.field, leaf.text, self.ws.stop_words, corpus=self.corpus)
             return hits.select("doc_key", (F.col("score") * leaf.boost).alias("score"))
         postings = self.index.postings.where((F.col("corpus") == self.corpus) & (F.col("field") == leaf.field))

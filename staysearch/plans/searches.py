@@ -88,6 +88,15 @@ def phrase_match(spark: SparkSession, root: str, field: str = "description", phr
     return S.top_k(_ids(hits).select("id", "freq", "score"), k, best_first())
 
 
+def phrase_proximity(spark: SparkSession, root: str, field: str = "amenity", phrase: str = "ocean view", n: int = 2) -> DataFrame:
+    """Every listing that holds the phrase's words with at most ``n`` positions of slack, and the least slack.
+
+    Words may stand apart or change places: two neighbours in swapped order have slack 2.
+    """
+    ws = Workspace.of(spark, root)
+    return _ids(S.near_phrase_hits(ws.index([field], ("properties",)), field, phrase, n, ws.stop_words)).select("id", "slack")
+
+
 def wildcard_terms(
     spark: SparkSession, root: str, field: str = "description", pattern: str = "pool*", k: int = 10, allow_leading: bool = False
 ) -> DataFrame:
