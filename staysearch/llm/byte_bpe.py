@@ -158,6 +158,8 @@ def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lengths += map(len, split)
             words.append(pa.array(chain.from_iterable(split), pa.string()).dictionary_encode())
             held += len(words[-1])
+            del split
+            _release_memory()
             if held >= CHUNK_WORDS:
                 yield _chunk(name(), ids, lengths, words)
                 ids, lengths, words, held, n = [], [], [], 0, n + 1
@@ -176,16 +178,23 @@ def cut_words(text: str) -> list[str]:
 
 def _chunk(name: str, ids: list[pa.Array], lengths: list[int], words: list[pa.Array]) -> pa.RecordBatch:
     merged = pa.chunked_array(words).unify_dictionaries()
-    numbers = np.concatenate([c.indices.to_numpy() for c in merged.chunks])
+    words.clear()  # the merged array has its own copy
     distinct = merged.chunk(merged.num_chunks - 1).dictionary
+    numbers = [part.indices.to_numpy() for part in merged.chunks]
     # Frequent words get small numbers, which compress well; the rare high part is kept apart.
-    order = np.argsort(-np.bincount(numbers, minlength=len(distinct)), kind="stable")
+    uses = np.zeros(len(distinct), np.int64)
+    for part in numbers:
+        uses += np.bincount(part, minlength=len(distinct))
+    order = np.argsort(-uses, kind="stable")
     place = np.empty(len(order), np.int32)
     place[order] = np.arange(len(order))
-    numbers, ends = place[numbers], pa.array(np.cumsum([0, *lengths]), pa.int32())
+    low = np.concatenate([place[part].astype(np.uint16) for part in numbers])
+    high = np.concatenate([(place[part] >> 16).astype(np.uint16) for part in numbers])
+    ends = pa.array(np.cumsum([0, *lengths]), pa.int32())
+    del merged, numbers
     texts = _pack(doc_id=pa.concat_arrays(ids),
-                  low=pa.ListArray.from_arrays(ends, pa.array(numbers & 0xFFFF, pa.uint16())),
-                  high=pa.ListArray.from_arrays(ends, pa.array(numbers >> 16, pa.uint16())))
+                  low=pa.ListArray.from_arrays(ends, pa.array(low)),
+                  high=pa.ListArray.from_arrays(ends, pa.array(high)))
     return pa.RecordBatch.from_pydict({
         "chunk": [name], "texts": pa.array([texts], pa.binary()),
         "words": pa.array([_pack(word=distinct.take(pa.array(order)))], pa.binary())})
