@@ -4,12 +4,16 @@ Equal lines are found by their hash.  For the others, every line is cut into
 one segment more than the edits allowed: two lines within that many edits
 share a segment, at nearly the same place.  Segments of one line are joined
 with the substrings of others that could match them, given both lengths, and
-each pair that meets is checked by its edit distance.
+each pair that meets is checked by its edit distance.  Edits are counted in
+words, more of them in longer lines, and in characters, for joined or split
+words and for lines of few words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +23,16 @@ from pyspark.sql import DataFrame, functions as F
 from staysearch.llm.components import connected_components
 from staysearch.llm.tables import stored
 
+#: Characters that may differ in any line.
 MAX_EDITS = 1
+#: One word may differ for each so many words of the shorter line, and one in any line of MIN_WORDS.
+WORDS_PER_EDIT = 20
+MIN_WORDS = 6
 #: Shorter lines must be equal: in a few words an edit makes another line.
 MIN_CHARS = 30
 
-# A bit for every ASCII character and every first byte of a longer one; their sum tells how often each occurs, odd or even.
-_CHARACTER_BITS = np.array([0 if 128 <= b < 192 else 1 << b % 64 for b in range(256)], np.uint64)
+# An odd number for every byte, from which a word's hash is summed.
+_BYTE_NUMBERS = np.random.default_rng(1).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def line_hash(line: str) -> tuple[int, int]:
@@ -57,6 +65,77 @@ def segment_keys(line: str, edits: int) -> tuple[list[int], list[int]]:
     return own, probes
 
 
+def word_edits(n_words: int) -> int:
+    """Words that may be inserted, deleted or replaced in a line of ``n_words``."""
+    return max(1, n_words // WORDS_PER_EDIT) if n_words >= MIN_WORDS else 0
+
+
+def word_keys(line: str) -> tuple[list[int], list[int]]:
+    """As ``segment_keys``, with segments of whole words, for ``word_edits`` of the shorter line."""
+    text = line.encode()
+    starts = [0, *accumulate(len(word) + 1 for word in text.split(b" "))]
+    own, probes = (
+        {xxhash.xxh64_intdigest(text[starts[at] : starts[at + size] - 1], size) for at, size in some}
+        for some in _word_segments(len(starts) - 1))
+    return [*own], [*(probes - own)]
+
+
+@lru_cache(maxsize=4096)
+def _word_segments(n: int) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+    """First word and size of the segments of a line of ``n`` words, and of its parts that may equal one of a shorter line.
+
+    Segments have one size for all lines with the same number of edits, short
+    lines apart, so that one part serves many lengths of the other line.
+    """
+    if n < MIN_WORDS:
+        return [], []
+    layout = lambda m: (k := word_edits(m), m // 2 if m < WORDS_PER_EDIT else WORDS_PER_EDIT * k // (k + 1))
+    edits, size = layout(n)
+    own = [(i * size, size) for i in range(edits + 1)]
+    longer_by: dict[tuple[int, int], list[int]] = {}
+    for m in range(n, max(MIN_WORDS, n - edits) - 1, -1):
+        if n - m <= word_edits(m):
+            longer_by.setdefault(layout(m), []).append(n - m)
+    probes = set()
+    for (edits, size), more in longer_by.items():
+        reached = 0
+        # The first segment without an edit has as many edits before it as segments.
+        for i in range(edits + 1):
+            first = i * size + max(-i, more[0] - (edits - i))
+            last = min(i * size + min(i, more[-1] + edits - i), n - size)
+            probes.update((at, size) for at in range(max(first, reached), last + 1))
+            reached = max(reached, last + 1)
+    return own, sorted(probes.difference(own))
+
+
+def is_near(a: str, b: str, edits: int) -> bool:
+    """Whether two lines differ by ``edits`` characters at most, or by as many words as the shorter one allows."""
+    x, y = a.split(" "), b.split(" ")
+    allowed = word_edits(min(len(x), len(y)))
+    return abs(len(x) - len(y)) <= allowed and distance(x, y) <= allowed or within_edits(a, b, edits)
+
+
+def distance(a: Sequence, b: Sequence) -> int:
+    """Items to insert, delete or replace to turn ``a`` into ``b``.
+
+    Keeps one column of the edit table, as bits that tell where it rises
+    (``up``) and falls (``down``) from one row to the next.
+    """
+    places: dict = {}
+    for i, x in enumerate(a):
+        places[x] = places.get(x, 0) | 1 << i
+    full, last = (1 << len(a)) - 1, 1 << len(a) >> 1
+    up, down, found = full, 0, len(a)
+    for y in b:
+        match = places.get(y, 0)
+        level = ((match & up) + up ^ up) | match | down
+        right, left = down | full & ~(level | up), up & level
+        found += bool(right & last) - bool(left & last)
+        right, left = right << 1 | 1, left << 1
+        up, down = full & (left | ~(match | down | right)), full & right & (match | down)
+    return found if a else len(b)
+
+
 def within_edits(a: str, b: str, edits: int) -> bool:
     """Whether inserting, deleting or replacing ``edits`` characters at most turns ``a`` into ``b``.
 
@@ -88,30 +167,26 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, others: lis
     Reads ``doc_id`` and ``text``.  Returns one row per input row: doc_id,
     text without the dropped lines, n_lines and n_dropped, and the columns
     named in ``others`` as fields of a column of that name.  Lines end at a newline.  "First" means the smallest doc_id,
-    then the earliest line.  Lines linked by steps of ``max_edits`` edits
-    count as one; lines under MIN_CHARS only if equal.  Blank lines stay.  A
+    then the earliest line.  Lines linked by steps of ``max_edits`` characters
+    or ``word_edits`` words count as one; lines under MIN_CHARS only if equal.  Blank lines stay.  A
     null text stays null.  Rows that repeat a doc_id are one document; a row
     without an id loses only lines it repeats itself.
     """
-    n_own, n_probes = (len(x) for x in segment_keys("x" * MIN_CHARS, max_edits))
-    own, probes = [f"own_{i}" for i in range(n_own)], [f"probe_{i}" for i in range(n_probes)]
-    marks = ["high", "low", "characters", *own, *probes]
-
     def mark_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(doc_id, place, line) for doc_id, text in zip(*(c.to_pylist() for c in batch.columns))
-                    for line, place in first_places(text).items()]
-            if rows:
-                yield _marked(rows, max_edits, ["doc_id", "place", *marks])
+            rows = ((doc_id, place, line) for doc_id, text in zip(*batch.columns)
+                    for line, place in first_places(text.as_py()).items())
+            while some := [*islice(rows, 2000)]:
+                yield _marked(some, max_edits)
 
     lines = stored(
         docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-        .mapInArrow(mark_lines, "doc_id long, place int, " + ", ".join(f"{c} long" for c in marks)), "lines")
+        .mapInArrow(mark_lines, _MARKS), "lines")
     distinct = stored(lines.groupBy("high", "low").agg(
         F.min("doc_id").alias("first_doc"), F.count("*").alias("n"),
-        *[F.min(c).alias(c) for c in marks[2:]]), "distinct-lines")
+        *[F.first(c).alias(c) for c in ("words", "bits", "own", "probes")]), "distinct-lines")
 
-    later = _later_lines(docs, lines, _near_lines(docs, distinct, own, probes, max_edits))
+    later = _later_lines(docs, lines, _near_lines(docs, distinct, max_edits))
     rulings = (distinct.where("n > 1").join(later, ["high", "low"], "left_anti").select("high", "low", "first_doc")
                .unionByName(later.withColumn("first_doc", F.lit(None).cast("long"))))
     dropped = (lines.select("doc_id", "high", "low").join(rulings, ["high", "low"])
@@ -150,58 +225,99 @@ def keep_lines(text: str | None, dropped: set[int]) -> tuple[str | None, int, in
     return "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-def _marked(rows: list[tuple], edits: int, names: list[str]) -> pa.RecordBatch:
+_MARKS = "doc_id long, place int, high long, low long, words long, bits int, own array<long>, probes array<long>"
+
+
+def _marked(rows: Sequence[tuple], edits: int) -> pa.RecordBatch:
     doc_ids, places, lines = zip(*rows)
-    encoded = [line.encode() for line in lines]
-    starts = np.cumsum([0, *map(len, encoded)])[:-1]
-    characters = np.bitwise_xor.reduceat(_CHARACTER_BITS[np.frombuffer(b"".join(encoded), np.uint8)], starts)
-    long_enough = np.array([len(line) >= MIN_CHARS for line in lines])
-    n_keys = len(names) - 5
-    keys = np.zeros((len(lines), n_keys), np.uint64)
-    for i in np.flatnonzero(long_enough):
-        own, probes = segment_keys(lines[i], edits)
-        keys[i] = own + probes
+    n_words = [line.count(" ") + 1 for line in lines]
+    keys = [_near_keys(line, n, edits) if len(line) >= MIN_CHARS else ([], []) for line, n in zip(lines, n_words)]
+    # An edited character changes the number of at most three words, an edited word that of two.
+    bits = [max(3 * edits, 2 * word_edits(n)) for n in n_words]
     hashes = np.array([line_hash(line) for line in lines], np.int64)
-    columns = [pa.array(doc_ids, pa.int64()), pa.array(places, pa.int32()), *map(pa.array, hashes.T.copy()),
-               pa.array(characters.view(np.int64)),
-               *(pa.array(c, mask=~long_enough) for c in keys.view(np.int64).T.copy())]
-    return pa.RecordBatch.from_arrays(columns, names)
-
-
-def _near_lines(docs: DataFrame, distinct: DataFrame, own: list[str], probes: list[str], edits: int) -> DataFrame:
-    """Lines with a near copy, and the smallest hash of each group of them: node, root."""
-    keyed = lambda columns: distinct.select(
-        F.explode(F.array(*columns)).alias("key"), F.col("low").alias("line"), "characters").where("key is not null")
-    a, b = keyed(own).alias("a"), keyed(own + probes).alias("b")
-    # An edit changes the number of at most two characters, so of at most two bits.
-    pairs = stored(
-        a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.line") != F.col("b.line"))
-               & (F.bit_count(F.col("a.characters").bitwiseXOR(F.col("b.characters"))) <= 2 * edits))
-        .select(F.least("a.line", "b.line").alias("a"), F.greatest("a.line", "b.line").alias("b")).distinct(),
-        "line-pairs")
+    arrays = [pa.ListArray.from_arrays(np.cumsum([0, *map(len, some)], dtype=np.int32),
+                                       np.fromiter(chain.from_iterable(some), np.uint64).view(np.int64)) for some in zip(*keys)]
+    columns = [pa.array([x.as_py() for x in doc_ids], pa.int64()), pa.array(places, pa.int32()), *map(pa.array, hashes.T.copy()),
+               pa.array(_word_bits(lines, n_words)), pa.array(bits, pa.int32()), *arrays]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "place", "high", "low", "words", "bits", "own", "probes"])
+
+
+def _near_keys(line: str, n_words: int, edits: int) -> tuple[list[int], list[int]]:
+    own, probes = word_keys(line)
+    # An edited character changes two words at most, so lines that allow twice as many words need no other keys.
+    if word_edits(n_words - edits) < 2 * edits:
+        own, probes = (x + y for x, y in zip((own, probes), segment_keys(line, edits)))
+    return own, probes
+
+
+def _word_bits(lines: Sequence[str], n_words: list[int]) -> np.ndarray:
+    """For each line 64 bits that tell whether the words of each hash are odd or even in number."""
+    text = np.frombuffer("".join(line + " " for line in lines).encode(), np.uint8)
+    starts = np.concatenate([[0], np.flatnonzero(text == 32)[:-1] + 1])
+    place = np.arange(len(text)) - np.repeat(starts, np.diff(np.append(starts, len(text))))
+    words = np.add.reduceat(_BYTE_NUMBERS[text] * (2 * place + 1).astype(np.uint64), starts)
+    return np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(58)), np.cumsum([0, *n_words])[:-1]).view(np.int64)
+
+
+def _near_lines(docs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
+    """Lines with a near copy, and the smallest hash of each group of them: node, root.
+
+    Lines that share a key are first compared with two of them only.  Then
+    those that this did not link are compared pair by pair, so that a large
+    group of near copies takes few comparisons and no link is missed.
+    """
+    keyed = distinct.select(F.explode(F.concat("own", "probes")).alias("key"), F.col("low").alias("line"))
+    mixed = F.col("line").bitwiseXOR(F.col("key"))  # another order for every key, so other lines come first
+    shared = stored(keyed.groupBy("key").agg(F.min(mixed).alias("one"), F.max(mixed).alias("other")).where("one <> other")
+                    .select("key", *[F.col(c).bitwiseXOR(F.col("key")).alias(c) for c in ("one", "other")]), "shared-keys")
+    shared = _small(shared)
+    met = stored(
+        distinct.select(F.col("low").alias("line"), "words", "bits", "own", F.explode(F.concat("own", "probes")).alias("key"))
+        .join(shared, "key").select("key", "line", "words", "bits", F.array_contains("own", F.col("key")).alias("is_own"),
+                                    "one", "other"), "shared-segments")
+    stars = met.select("line", F.explode(F.array("one", "other")).alias("to")).where("line <> to")
+    linked = stored(connected_components(_links(docs, distinct, stars, edits)), "linked-lines")
+
+    grouped = met.join(linked, met["line"] == linked["node"], "left").select(
+        "key", "line", "words", "bits", "is_own", F.coalesce("root", "line").alias("root"))
+    open_keys = grouped.groupBy("key").agg(F.min("root").alias("one"), F.max("root").alias("other")).where("one <> other")
+    rest = stored(grouped.join(open_keys.select("key"), "key"), "unlinked-lines")
+    a, b = rest.where("is_own").alias("a"), rest.alias("b")
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root"))
+                   & (F.bit_count(F.col("a.words").bitwiseXOR(F.col("b.words"))) <= F.col("a.bits")))
+    more = _links(docs, distinct, pairs.select("a.line", F.col("b.line").alias("to")), edits)
+    return connected_components(linked.toDF("a", "b").union(more))
+
+
+def _small(df: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it has a million rows at most."""
+    return F.broadcast(df) if df.count() <= 1_000_000 else df
+
+
+def _links(docs: DataFrame, distinct: DataFrame, pairs: DataFrame, edits: int) -> DataFrame:
+    """The pairs of line hashes whose lines are near: a, b."""
+    pairs = stored(pairs.select(F.least("line", "to").alias("a"), F.greatest("line", "to").alias("b")).distinct(), "line-pairs")
     asked = pairs.select(F.col("a").alias("low")).union(pairs.select("b")).distinct()
-    wanted = (distinct.select("low", "first_doc").join(asked, "low")
-              .groupBy("first_doc").agg(F.collect_set("low").alias("wanted")))
+    wanted = stored(distinct.select("low", "first_doc").join(_small(stored(asked, "asked-lines")), "low")
+                    .groupBy("first_doc").agg(F.collect_set("low").alias("wanted")), "wanted-lines")
 
     @F.arrow_udf("array<struct<low: long, line: string>>")
     def find(texts: pa.Array, wanted: pa.Array) -> pa.Array:
         found = []
-        for text, some in zip(texts.to_pylist(), wanted.to_pylist()):
+        for text, some in ((t.as_py(), set(w.as_py())) for t, w in zip(texts, wanted)):
             hashed = ((line_hash(line)[1], line) for line in first_places(text or ""))
-            found.append([{"low": low, "line": line} for low, line in hashed if low in set(some)])
+            found.append([{"low": low, "line": line} for low, line in hashed if low in some])
         return pa.array(found, pa.list_(pa.struct({"low": pa.int64(), "line": pa.string()})))
 
-    texts = stored(docs.select("doc_id", "text").join(F.broadcast(wanted) if pairs.count() <= 1_000_000 else wanted,
-                             F.col("doc_id") == F.col("first_doc"))
+    texts = stored(docs.select("doc_id", "text").join(_small(wanted), F.col("doc_id") == F.col("first_doc"))
                    .select(F.explode(find("text", "wanted")).alias("x")).select("x.*").dropDuplicates(["low"]), "line-texts")
 
     @F.arrow_udf("boolean")
     def near(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array([within_edits(x, y, edits) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.bool_())
+        return pa.array([is_near(x.as_py(), y.as_py(), edits) for x, y in zip(a, b)], pa.bool_())
 
-    links = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-             .where(near("text_a", "text_b")).select("a", "b"))
-    return connected_components(links)
+    return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+            .where(near("text_a", "text_b")).select("a", "b"))
 
 
 def _later_lines(docs: DataFrame, lines: DataFrame, near: DataFrame) -> DataFrame:

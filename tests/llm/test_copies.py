@@ -39,6 +39,32 @@ def test_edit_distance_and_segments_find_every_close_pair():
                 assert (own | probes) & {*line_dedup.segment_keys(min(a, b, key=len), edits)[0]}
 
 
+def test_lines_within_their_word_edits_share_a_segment():
+    rng = random.Random(2)
+    for n in [*range(6, 45)] * 8 + [60, 99, 150] * 20:
+        a = [str(rng.randrange(9)) for _ in range(n)]
+        b = a[:]
+        for _ in range(rng.randint(0, line_dedup.word_edits(n) + 1)):
+            i = rng.randrange(len(b))
+            b[i : i + rng.randint(0, 1)] = rng.choice([[], ["new"]])
+        edits = edit_distance(a, b)
+        assert line_dedup.distance(a, b) == edits
+        short, long = sorted((a, b), key=len)
+        if edits <= line_dedup.word_edits(len(short)):
+            own, probes = line_dedup.word_keys(" ".join(long))
+            assert {*own, *probes} & {*line_dedup.word_keys(" ".join(short))[0]}
+
+
+def test_lines_with_changed_words_are_near_copies(documents):
+    line = "The flat is close to the old harbour and has two rooms with a view of the sea"
+    long = " ".join(f"{line} {i}" for i in range(4))
+    texts = [line, line.replace("harbour", "market"), line.replace("harbour", "market").replace("two", "three").replace("sea", "hill"),
+             long, long.replace("harbour", "market", 2).replace("rooms 3", "x"), long.replace("The flat is", "A house was", 1),
+             long.replace("The flat is", "A house was")]
+    out = {r.doc_id: r.n_dropped for r in line_dedup.drop_repeated_lines(documents(texts)).collect()}
+    assert out == {1: 0, 2: 1, 3: 0, 4: 0, 5: 1, 6: 1, 7: 0}
+
+
 def test_lines_stay_where_they_stand_first(documents):
     docs = documents(
         [f"{LONG}\nfirst", f"second\n\n{LONG}", f"{LONG.replace('lazy', 'lzy')}\nthird\nthird", None, "", f"{LONG} and on"],
