@@ -1,6 +1,7 @@
 """Personal data, licences and URL lists.  All addresses, numbers and hosts are made up for the tests."""
 
 import re
+import textwrap
 from datetime import datetime
 from pathlib import Path
 
@@ -32,6 +33,14 @@ def test_context_finds_identifiers_without_a_form(documents):
     assert found[10].spans == ""
 
 
+def test_notices_wrapped_over_lines(documents):
+    notices = [(label, text) for label, text in license_notices.NOTICES if label in ("mit", "bsd")]
+    texts = ["import os\n" + "\n".join(f" * {part}" for part in textwrap.wrap(text, 70)) + "\nmore text" for _, text in notices]
+    texts.append(notices[1][1][:60] + "\n" + "other words " * 40 + "\n" + notices[1][1][60:])
+    found = {r.doc_id: (r.labels, r.score) for r in license_notices.find_notices(documents(texts)).collect()}
+    assert found == {1: ("mit", 1.0), 2: ("bsd", 1.0), 3: ("", 0.0)}
+
+
 def test_phrases_and_notices(documents):
     bsd = next(text for label, text in license_notices.NOTICES if label == "bsd")
     texts = ["MIT License mit license.\nCC-BY x", bsd.replace("provided ", "") + " and more", None, "", "the license of the",
