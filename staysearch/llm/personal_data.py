@@ -1,7 +1,7 @@
 """Personal data in texts: fixed forms, and identifiers found by the words that introduce them.
 
-Addresses and numbers of fixed form are the seeds.  The word before a seed is
-a pattern; patterns that mostly introduce known values are trusted, and so in
+Addresses and numbers of fixed form are the seeds.  The last one, two and
+three words before a seed and the word after it are patterns; patterns that mostly introduce known values are trusted, and so in
 turn are other values that they introduce.  After a few rounds the trusted
 patterns mark identifiers that have no fixed form.  Everything is DataFrame
 expressions and joins.
@@ -27,8 +27,9 @@ _CLUE_FORM = r"(?<![A-Za-z0-9@._%+-])[A-Za-z._%+-]*+[0-9@][A-Za-z0-9@._%+-]*+"
 KINDS = [*FORMS, CLUE]
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
-#: Characters before a value in which its introducing word is sought.
-CONTEXT_CHARS = 40
+#: Characters before and after a value in which the words around it are sought, and words before it in a pattern at most.
+CONTEXT_CHARS = 80
+CONTEXT_WORDS = 3
 #: Rounds of scoring; distinct trusted values that a pattern needs; share of its uses that must introduce one.
 ROUNDS = 3
 MIN_VALUES = 5
@@ -47,9 +48,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     pieces = stored(_matches(docs), "personal-data")
     spans = _without_overlaps(pieces)
-    trusted = _trusted_patterns(docs, spans).select(F.col("context").alias("trusted"))
-    marked = spans.join(trusted, (F.col("kind") == KINDS.index(CLUE)) & (F.col("context") == F.col("trusted")), "left")
-    keep = (F.col("kind") < KINDS.index(CLUE)) | F.col("trusted").isNotNull()
+    clues = spans.where(F.col("kind") == KINDS.index(CLUE)).select("row", "start", F.explode("contexts").alias("context"))
+    trusted = (clues.join(_trusted_patterns(docs, spans), "context", "left_semi").distinct()
+               .select(F.col("row").alias("of_row"), F.col("start").alias("at")).distinct())
+    marked = spans.join(trusted, (F.col("kind") == KINDS.index(CLUE)) & (F.col("row") == F.col("of_row"))
+                        & (F.col("start") == F.col("at")), "left")
+    keep = (F.col("kind") < KINDS.index(CLUE)) | F.col("at").isNotNull()
     name = F.element_at(F.array(*map(F.lit, KINDS)), F.col("kind") + 1)
     span = F.struct("kind", "start", F.concat_ws(":", name, "start", "end").alias("text"))
     joined = lambda some: F.array_join(F.transform(some, lambda s: s["text"]), ",")
@@ -63,15 +67,16 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def _matches(docs: DataFrame) -> DataFrame:
-    """All matches with their place and the word before them; a row of nulls for a text without any."""
+    """All matches with their place and the patterns around them; a row of nulls for a text without any."""
     text = F.coalesce("text", F.lit(""))
 
     def of(kind: int, form: str) -> Column:
         # Splitting at a pattern gives the gaps between its matches, from which their places follow.
         gaps, values = F.split("text", form, -1), F.regexp_extract_all("text", F.lit(form), F.lit(0))
-        return F.transform(F.arrays_zip(gaps.alias("gap"), values.alias("value")), lambda x, i: F.struct(
+        following = F.slice(gaps, 2, F.size(gaps))
+        return F.transform(F.arrays_zip(gaps.alias("gap"), values.alias("value"), following.alias("next")), lambda x, i: F.struct(
             F.lit(kind).alias("kind"), i.alias("i"), F.length(x["gap"]).alias("gap"), x["value"].alias("value"),
-            F.lower(F.regexp_extract(F.right(x["gap"], F.lit(CONTEXT_CHARS)), r"(\S+)\s*$", 1)).alias("context")))
+            F.right(x["gap"], F.lit(CONTEXT_CHARS)).alias("before"), F.left(x["next"], F.lit(CONTEXT_CHARS)).alias("after")))
 
     forms = [*FORMS.values(), _CLUE_FORM]
     every = F.concat(*[of(i, form) for i, form in enumerate(forms)])
@@ -81,7 +86,22 @@ def _matches(docs: DataFrame) -> DataFrame:
     before = Window.partitionBy("row", "kind").orderBy("i")
     end = F.sum(F.col("gap") + F.length("value")).over(before)
     return rows.select("row", "doc_id", "kind", (end - F.length("value")).alias("start"), end.alias("end"),
-                       "value", F.nullif("context", F.lit("")).alias("context"))
+                       "value", _contexts("before", "after").alias("contexts"))
+
+
+def _contexts(before: str, after: str) -> Column:
+    """Patterns around a value; the word after it is marked by a space in front."""
+    some = [F.regexp_replace(F.regexp_extract(F.lower(before), rf"(?:^|\s)(\S+(?:\s+\S+){{{n}}})\s*$", 1), r"\s+", " ")
+            for n in range(CONTEXT_WORDS)]
+    following = F.concat(F.lit(" "), F.regexp_extract(F.lower(after), r"^\s+(\S+)", 1))
+    return F.filter(F.array(*some, following), lambda c: F.trim(c) != "")
+
+
+def _word_groups(words: str) -> Column:
+    """All that ``_contexts`` could give for the words of a text, which must be a column: each group reads it anew."""
+    ending = lambda n: F.transform(words, lambda w, i: F.when(i >= n, F.array_join(F.slice(
+        words, F.greatest(i - n + 1, F.lit(1)), n + 1), " ")))
+    return F.concat(*map(ending, range(CONTEXT_WORDS)), F.transform(words, lambda w: F.concat(F.lit(" "), w)))
 
 
 def _without_overlaps(pieces: DataFrame) -> DataFrame:
@@ -100,19 +120,24 @@ def _without_overlaps(pieces: DataFrame) -> DataFrame:
     reached = F.max(F.when(fixed, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, 0))
     following = F.min(F.when(fixed, F.col("start"))).over(order.rowsBetween(0, Window.unboundedFollowing))
     free = (F.coalesce(reached, F.lit(0)) <= F.col("start")) & (F.coalesce(following, F.col("end")) >= F.col("end"))
-    return tested.select("row", "doc_id", "start", "end", "value", "context", F.when(fixed | free, F.col("kind")).alias("kind"))
+    return tested.select("row", "doc_id", "start", "end", "value", "contexts", F.when(fixed | free, F.col("kind")).alias("kind"))
 
 
 def _trusted_patterns(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Score patterns and values in turn; return the contexts that can be trusted."""
     edges = stored(
-        spans.where("kind is not null and context is not null")
+        spans.where("kind is not null").select("kind", "value", F.explode("contexts").alias("context"))
         .groupBy("context", F.lower("value").alias("value"))
         .agg(F.max(F.when(F.col("kind") < KINDS.index(CLUE), 1.0).otherwise(0.0)).alias("seed"), F.count("*").alias("uses")),
         "patterns")
-    words = (docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("context"))
+    # Patterns with fewer values are never trusted, so the others alone are counted in the texts.
+    asked = stored(edges.groupBy("context").agg(F.count("*").alias("values")).where(F.col("values") >= MIN_VALUES)
+                   .select("context"), "asked-patterns")
+    words = (docs.select(F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != "").alias("words"))
+             .select(F.explode(_word_groups("words")).alias("context"))
+             .join(F.broadcast(asked) if asked.count() <= 1_000_000 else asked, "context")
              .groupBy("context").agg(F.count("*").alias("occurs")))
-    # A word that also stands before ordinary words introduces nothing in particular.
+    # Words that also stand beside ordinary words introduce nothing in particular.
     uses = stored(edges.groupBy("context").agg(F.sum("uses").alias("uses"), F.count("*").alias("values"))
                   .join(words, "context", "left")
                   .select("context", (F.col("values") * F.greatest(F.lit(1.0), F.col("occurs") / F.col("uses"))).alias("uses")),

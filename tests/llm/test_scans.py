@@ -33,6 +33,13 @@ def test_context_finds_identifiers_without_a_form(documents):
     assert found[10].spans == ""
 
 
+def test_whole_phrases_introduce_identifiers(documents):
+    known = [f"reach me at user{i}@mail.example {'abcdefgh'[i]}" for i in range(8)]
+    texts = [*known, "we met at noon and at home " * 20, "reach me at zz-4417 please", "we sat at 4417 tables"]
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(documents(texts)).collect()}
+    assert found[10] == "id:12:19" and found[11] == ""
+
+
 def test_notices_wrapped_over_lines(documents):
     notices = [(label, text) for label, text in license_notices.NOTICES if label in ("mit", "bsd")]
     texts = ["import os\n" + "\n".join(f" * {part}" for part in textwrap.wrap(text, 70)) + "\nmore text" for _, text in notices]
