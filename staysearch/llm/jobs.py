@@ -12,15 +12,17 @@ import hashlib
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from staysearch.llm import byte_bpe, decontamination, license_notices, line_dedup, personal_data, quality, simhash
+from staysearch.llm import byte_bpe, chat_format, collocations, decontamination, license_notices, line_dedup, personal_data, quality, simhash
 from staysearch.llm import token_counts as pieces
-from staysearch.llm import vector_search
+from staysearch.llm import vector_search, whitening
 from staysearch.sources.tables import read_table
 
 #: Share of labelled documents kept from training, as one in so many.
 HELD_OUT = 5
 #: Every so many-th vector is a query.
 QUERY_EVERY = 50
+#: Vector components are whitened as whole numbers of this fineness, moved by VECTOR_OFFSET.
+WHITENING_STEPS, VECTOR_OFFSET = 1024, 100_000
 PIECES_FILE = "piece_bpe_32k.model"
 
 
@@ -101,3 +103,27 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     return byte_bpe.encode(read_table(spark, tables, "documents"), ranks).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest(F.col("ids")).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def conversation_texts(turns: DataFrame) -> DataFrame:
+    """Every conversation as formatted text, told by what can be read back from it: its turns, and the text to learn."""
+    text, back = chat_format.formatted(F.col("segments")), chat_format.read_turns(F.col("formatted"))
+    written = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return (chat_format.format_conversations(turns)
+            .select("conv_id", "problem", text.alias("formatted"), chat_format.learned_text(F.col("segments")).alias("learned"))
+            .select("*", back.alias("turns"))
+            .select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(written, ""), 256).alias("turns_sha256"),
+                    F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+                    F.length("formatted").cast("long").alias("formatted_chars"), "problem"))
+
+
+def phrases_of_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The phrases of each language whose words keep together most."""
+    return collocations.mine_phrases(read_table(spark, tables, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector along the main directions of all vectors, each with unit variance."""
+    vectors = read_table(spark, tables, "embeddings").select(
+        "vec_id", F.transform(vector_search.quantize(F.col("embedding"), WHITENING_STEPS), lambda x: x + VECTOR_OFFSET).alias("components"))
+    return whitening.whiten(vectors)
