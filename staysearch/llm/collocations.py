@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +25,16 @@ from staysearch.llm.tables import stored
 MAX_WORDS = 4
 OVERLAP = MAX_WORDS - 1
 #: Words from one cut to the next, on average.
-CHUNK_WORDS = 24
+CHUNK_WORDS = 64
 #: Times that a phrase must occur, and the share of them, in percent, that makes a longer phrase take its place.
 MIN_TIMES, REPLACED_FROM = 30, 80
 BEST = 2000
-#: Numbers of 64 bits in the filter of frequent pairs of words; it has this size whatever the corpus.
+#: Numbers of 64 bits in a filter of frequent phrases; it has this size whatever the corpus.
 FILTER_LONGS = 1 << 22
 #: Bytes of text, and chunks, that a task takes apart at once.
-SLICE_BYTES, CHUNKS_AT_ONCE = 4_000_000, 8_000
+SLICE_BYTES, CHUNKS_AT_ONCE = 4_000_000, 6_000
+#: Hashes of phrases that a task sorts at once, and their bits.
+KEYS_AT_ONCE, KEY_BITS = 3_000_000, 48
 
 # Stands where a phrase may not go on; no word holds it.
 _BREAK = b"."
@@ -64,7 +67,7 @@ def mine_phrases(docs: DataFrame, min_times: int = MIN_TIMES, best: int = BEST)
 def chunk_dictionary(docs: DataFrame) -> DataFrame:
     """The distinct chunks of each language and how often each stands in the texts: lang, chunk, n."""
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, hashes, size = Counter(), _WordHashes(), 0
+        found, hashes, size = Counter(), WordHashes(), 0
         for batch in batches:
             for lang, text in zip(*batch.columns):
                 lang, text = lang.as_py(), text.as_py().encode()
@@ -72,7 +75,7 @@ def chunk_dictionary(docs: DataFrame) -> DataFrame:
                 size += len(text)
                 if size > SLICE_BYTES:
                     yield _counted(found)
-                    found, hashes, size = Counter(), _WordHashes(), 0
+                    found, hashes, size = Counter(), WordHashes(), 0
         yield _counted(found)
 
     parsed = docs.where("text <> ''").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(
@@ -91,23 +94,37 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(_WORD_BYTES).replace(_BREAK, b" . ").split(b" ")
 
 
-class _WordHashes(dict):
+class WordHashes(dict):
     """64-bit hashes of words, each computed once."""
 
     def __missing__(self, word: bytes) -> int:
         return self.setdefault(word, xxhash.xxh64_intdigest(word))
 
 
-def chunks_of(text: bytes, hashes: _WordHashes) -> Iterator[bytes]:
+class Vocabulary(dict):
+    """Numbers words as they come."""
+
+    def __missing__(self, word: bytes) -> int:
+        return self.setdefault(word, len(self))
+
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+
+    def hashes(self) -> np.ndarray:
+        """64-bit hashes of all words, by number."""
+        return np.fromiter(map(xxhash.xxh64_intdigest, self), np.uint64, len(self))
+
+
+def chunks_of(text: bytes, hashes_of: WordHashes) -> Iterator[bytes]:
     """Cut a text at its trigger windows.
 
     The last OVERLAP words of a chunk are the first of the next; the last
     chunk ends in as many breaks.
     """
     words = [w for w in words_of(text) if w] + [_BREAK] * OVERLAP
-    numbers = np.fromiter((hashes[w] for w in words), np.uint64, len(words))
+    hashes = np.fromiter(map(hashes_of.__getitem__, words), np.uint64, len(words))
     last = len(words) - OVERLAP
-    windows = sum(numbers[i : i + last] * _MIX[i] for i in range(OVERLAP))
+    windows = sum(hashes[i : i + last] * _MIX[i] for i in range(OVERLAP))
     cuts = np.flatnonzero((windows >> np.uint64(32)) % np.uint64(CHUNK_WORDS) == 0).tolist()
     starts = [0] * (cuts[:1] != [0]) + cuts
     for start, end in zip(starts, [*starts[1:], last]):
@@ -117,19 +134,19 @@ def chunks_of(text: bytes, hashes: _WordHashes) -> Iterator[bytes]:
 class Phrases:
     """The words of some chunks in a row, with the phrases that start in each chunk before its final window."""
 
-    def __init__(self, langs: list[str], chunks: list[bytes], times: np.ndarray) -> None:
-        parts = [chunk.split(b" ") for chunk in chunks]
-        sizes = np.array([len(p) for p in parts])
-        self.words = [w for p in parts for w in p]
-        hashes = _WordHashes()
-        self.hashes = np.fromiter((hashes[w] for w in self.words), np.uint64, len(self.words))
+    def __init__(self, langs: pa.Array, chunks: pa.Array, times: np.ndarray, vocabulary: Vocabulary) -> None:
+        parts = [chunk.split(b" ") for chunk in chunks.cast(pa.binary()).to_pylist()]
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        self.words = [*chain.from_iterable(parts)]
+        self.numbers = vocabulary.numbers(self.words)
+        self.hashes = vocabulary.hashes()[self.numbers]
         starts = np.cumsum(sizes) - sizes
         inside = np.arange(len(self.words)) - np.repeat(starts, sizes)
         self.times = np.where(inside < np.repeat(sizes - OVERLAP, sizes), np.repeat(times, sizes), 0)
-        salts = {lang: xxhash.xxh64_intdigest(lang) for lang in set(langs)}
-        self.salt = np.repeat(np.array([salts[lang] for lang in langs], np.uint64), sizes)
-        self.chunk = np.repeat(np.arange(len(chunks)), sizes)
-        self.is_word = self.hashes != np.uint64(xxhash.xxh64_intdigest(_BREAK))
+        coded = langs.dictionary_encode()
+        self.langs, self.lang = coded.dictionary.to_pylist(), np.repeat(coded.indices.to_numpy(), sizes)
+        self.salts = np.array([xxhash.xxh64_intdigest(lang) for lang in self.langs], np.uint64)
+        self.is_word = self.numbers != vocabulary[_BREAK]
 
     def starts(self, size: int) -> np.ndarray:
         """Where phrases of ``size`` words start."""
@@ -140,81 +157,147 @@ class Phrases:
         return np.flatnonzero(fits)
 
     def keys(self, at: np.ndarray, size: int) -> np.ndarray:
-        """64-bit hashes of the phrases of ``size`` words at those places."""
-        total = self.salt[at] * _MIX[-1]
+        """Hashes of KEY_BITS for the phrases of ``size`` words at those places."""
+        total = self.salts[self.lang[at]] * _MIX[size]
         for i in range(size):
             total = (total ^ self.hashes[at + i]) * _MIX[i]
             total ^= total >> np.uint64(29)
-        return total
-
-
-def _phrase_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], Phrases]]:
+        return total >> np.uint64(64 - KEY_BITS)
+
+    def counted(self, places: list[np.ndarray]) -> Iterator[tuple[str, bytes, int, int]]:
+        """Language, text, words and occurrences of the phrases at ``places[0]`` (one word), ``places[1]`` (two words) and so on.
+
+        Every place of a longer phrase is one of the shorter ones too.
+        """
+        codes = self.lang.astype(np.int64)
+        for size, at in enumerate(places, 1):
+            pairs = codes[at] * (int(self.numbers.max(initial=0)) + 1) + self.numbers[at + size - 1]
+            _, first, codes_here = np.unique(pairs, return_index=True, return_inverse=True)
+            codes = np.zeros(len(self.words), np.int64)
+            codes[at] = codes_here
+            times = np.zeros(len(first), np.int64)
+            np.add.at(times, codes_here, self.times[at])
+            for i, n in zip(at[first].tolist(), times.tolist()):
+                yield self.langs[self.lang[i]], b" ".join(self.words[i : i + size]), size, n
+
+
+def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[Phrases]:
     for batch in batches:
         for i in range(0, len(batch), CHUNKS_AT_ONCE):
             lang, chunk, n = batch.slice(i, CHUNKS_AT_ONCE).columns
-            yield lang.to_pylist(), Phrases(lang.to_pylist(), chunk.cast(pa.binary()).to_pylist(), n.to_numpy())
+            yield Phrases(lang, chunk, n.to_numpy(), Vocabulary())
+
+
+#: Tells for phrases and places whether phrases of some number of words there may be frequent.
+Filter = Callable[[Phrases, np.ndarray, int], np.ndarray]
 
 
 def _phrase_counts(chunks: DataFrame, min_times: int) -> DataFrame:
     """Exact frequencies of all phrases of one to four words that occur ``min_times`` or more: lang, phrase, n_words, n.
 
-    A row without a phrase has the number of all words.  A phrase is as rare as its rarest
-    pair of words, so a filter of frequent words and pairs decides which phrases are
-    counted at all.  What it lets through by chance is dropped by its count.
+    A row without a phrase has the number of all words.  Filters decide which phrases
+    are counted at all; what they let through by chance is dropped by its count.
     """
-    may_be_frequent = _frequent_filter(chunks, min_times)
+    short = _frequent_filter(chunks, min_times, (1, 2), lambda phrases, size: phrases.starts(size))
+
+    def of_frequent_pairs(phrases: Phrases, size: int) -> np.ndarray:
+        """Phrases are as rare as their rarest pair of words."""
+        pairs = np.flatnonzero(phrases.is_word[:-1] & phrases.is_word[1:])
+        frequent = np.zeros(len(phrases.words), bool)
+        frequent[pairs[short(phrases, pairs, 2)]] = True
+        at = phrases.starts(size)
+        for i in range(size - 1):
+            at = at[frequent[at + i]]
+        return at
+
+    long = _frequent_filter(chunks, min_times, (3, 4), of_frequent_pairs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for langs, phrases in _phrase_batches(batches):
-            rows = Counter()
-            words = phrases.starts(1)
-            for i, n in enumerate(np.bincount(phrases.chunk[words], phrases.times[words], len(langs)).tolist()):
-                rows[langs[i], None, 0] += int(n)
-            frequent_pair = np.zeros(len(phrases.words), bool)
-            every_pair = np.flatnonzero(phrases.is_word[:-1] & phrases.is_word[1:])
-            frequent_pair[every_pair] = may_be_frequent(phrases.keys(every_pair, 2))
-            for size in range(1, MAX_WORDS + 1):
-                at = phrases.starts(size)
-                if size == 1:
-                    at = at[may_be_frequent(phrases.keys(at, 1))]
-                for i in range(size - 1):
-                    at = at[frequent_pair[at + i]]
-                for i, chunk, n in zip(at.tolist(), phrases.chunk[at].tolist(), phrases.times[at].tolist()):
-                    rows[langs[chunk], b" ".join(phrases.words[i : i + size]), size] += n
-            lang, phrase, size = zip(*rows)
+        for phrases in _phrases(batches):
+            at = phrases.starts(1)
+            totals = np.bincount(phrases.lang[at], phrases.times[at], len(phrases.langs))
+            rows = [(lang, None, 0, int(n)) for lang, n in zip(phrases.langs, totals)]
+            places = [at[short(phrases, at, 1)]]
+            for size, frequent in ((2, short), (3, long), (4, long)):
+                at = np.intersect1d(places[-1], phrases.starts(size), assume_unique=True)
+                places.append(at[frequent(phrases, at, size)])
+            rows += phrases.counted(places)
+            lang, phrase, size, n = zip(*rows)
             yield pa.record_batch({"lang": pa.array(lang, pa.string()), "phrase": pa.array(phrase, pa.binary()).cast(pa.string()),
-                                   "n_words": pa.array(size, pa.int32()), "n": pa.array([*rows.values()], pa.int64())})
+                                   "n_words": pa.array(size, pa.int32()), "n": pa.array(n, pa.int64())})
 
     return (chunks.mapInArrow(count, "lang string, phrase string, n_words int, n long").groupBy("lang", "phrase", "n_words")
             .agg(F.sum("n").alias("n")).where((F.col("n") >= min_times) | F.col("phrase").isNull()))
 
 
-def _frequent_filter(chunks: DataFrame, min_times: int) -> Callable[[np.ndarray], np.ndarray]:
-    """Tells of hashes whether they may belong to a word or pair of words with ``min_times`` occurrences or more."""
+def _frequent_filter(chunks: DataFrame, min_times: int, sizes: tuple[int, ...], places: Callable[[Phrases, int], np.ndarray]) -> Filter:
+    """A filter that lets through all phrases of those sizes with ``min_times`` occurrences or more, and few others.
+
+    ``places`` gives where phrases to be counted start.  Only hashes are
+    counted.  A task sends those of one range as a row, because sorted
+    hashes take half the room.
+    """
+    ranges = max(1, chunks.count() * CHUNK_WORDS * len(sizes) // KEYS_AT_ONCE)
+    step = -(-(1 << KEY_BITS) // ranges)
+
+    def summed(keys: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.zeros(len(distinct), np.int64)
+        np.add.at(total, which, np.concatenate(times))
+        return distinct, total
+
+    def by_range(keys: list[np.ndarray], times: list[np.ndarray]) -> pa.RecordBatch:
+        distinct, total = summed(keys, times)
+        part = (distinct // np.uint64(step)).astype(np.int64)
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        ends = [*starts[1:], len(part)]
+        return pa.record_batch({"range": part[starts], "keys": pa.array([pack(distinct[a:b]) for a, b in zip(starts, ends)], pa.binary()),
+                                "times": pa.array([total[a:b] for a, b in zip(starts, ends)], pa.list_(pa.int64()))})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, phrases in _phrase_batches(batches):
-            places = [(phrases.starts(size), size) for size in (1, 2)]
-            keys, which = np.unique(np.concatenate([phrases.keys(*p) for p in places]), return_inverse=True)
-            times = np.zeros(len(keys), np.int64)
-            np.add.at(times, which, np.concatenate([phrases.times[at] for at, _ in places]))
-            yield pa.record_batch({"key": keys.view(np.int64), "n": times})
-
-    frequent = chunks.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_times)
+        keys, times, n = [], [], 0
+        for phrases in _phrases(batches):
+            for size in sizes:
+                at = places(phrases, size)
+                keys.append(phrases.keys(at, size))
+                times.append(phrases.times[at])
+                n += len(at)
+            if n > KEYS_AT_ONCE:
+                yield by_range(keys, times)
+                keys, times, n = [], [], 0
+        if n:
+            yield by_range(keys, times)
+
+    def merge(table: pa.Table) -> pa.Table:
+        keys, total = summed([unpack(k) for k in table["keys"].to_pylist()], [t.values.to_numpy() for t in table["times"]])
+        return pa.table({"key": keys[total >= min_times].view(np.int64)})
+
+    frequent = (chunks.mapInArrow(count, "range long, keys binary, times array<long>").groupBy("range").applyInArrow(merge, "key long"))
     # Two of 64 bits in one of FILTER_LONGS numbers stand for a hash, so the driver gets no more than that many rows.
-    key, bit = F.col("key"), lambda shift: F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {shift}) & 63 as int))")
-    bits = frequent.groupBy(key.bitwiseAND(FILTER_LONGS - 1).alias("at")).agg(F.bit_or(bit(40).bitwiseOR(bit(50))).alias("bits")).toArrow()
+    bit = lambda shift: F.expr(f"shiftleft(1L, cast(shiftright(key, {shift}) & 63 as int))")
+    bits = (frequent.groupBy(F.col("key").bitwiseAND(FILTER_LONGS - 1).alias("at"))
+            .agg(F.bit_or(bit(KEY_BITS - 12).bitwiseOR(bit(KEY_BITS - 18))).alias("bits")).toArrow())
     table = np.zeros(FILTER_LONGS, np.uint64)
     table[bits["at"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
     shared = chunks.sparkSession.sparkContext.broadcast(table)
 
-    def may_be_frequent(keys: np.ndarray) -> np.ndarray:
-        one, mask = np.uint64(1), np.uint64(63)
-        wanted = one << (keys >> np.uint64(40) & mask) | one << (keys >> np.uint64(50) & mask)
+    def may_be_frequent(phrases: Phrases, at: np.ndarray, size: int) -> np.ndarray:
+        keys, one, mask = phrases.keys(at, size), np.uint64(1), np.uint64(63)
+        wanted = one << (keys >> np.uint64(KEY_BITS - 12) & mask) | one << (keys >> np.uint64(KEY_BITS - 18) & mask)
         return shared.value[keys & np.uint64(FILTER_LONGS - 1)] & wanted == wanted
 
     return may_be_frequent
 
 
+def pack(keys: np.ndarray) -> bytes:
+    """Sorted numbers as the bytes of their differences: first all lowest bytes, last all highest ones, which are mostly zero."""
+    return np.diff(keys, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel(), dtype=np.uint64)
+
+
 def _part(first: Column | int, size: Column | int) -> Column:
     """Some neighbouring words of ``phrase``, from word ``first`` (counted from 1)."""
     return F.array_join(F.slice(F.split("phrase", " "), first, size), " ")
