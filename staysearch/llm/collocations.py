@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -101,20 +101,6 @@ class WordHashes(dict):
         return self.setdefault(word, xxhash.xxh64_intdigest(word))
 
 
-class Vocabulary(dict):
-    """Numbers words as they come."""
-
-    def __missing__(self, word: bytes) -> int:
-        return self.setdefault(word, len(self))
-
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-
-    def hashes(self) -> np.ndarray:
-        """64-bit hashes of all words, by number."""
-        return np.fromiter(map(xxhash.xxh64_intdigest, self), np.uint64, len(self))
-
-
 def chunks_of(text: bytes, hashes_of: WordHashes) -> Iterator[bytes]:
     """Cut a text at its trigger windows.
 
@@ -134,23 +120,23 @@ def chunks_of(text: bytes, hashes_of: WordHashes) -> Iterator[bytes]:
 class Phrases:
     """The words of some chunks in a row, with the phrases that start in each chunk before its final window."""
 
-    def __init__(self, langs: pa.Array, chunks: pa.Array, times: np.ndarray, vocabulary: Vocabulary) -> None:
-        parts = [chunk.split(b" ") for chunk in chunks.cast(pa.binary()).to_pylist()]
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-        self.words = [*chain.from_iterable(parts)]
-        self.numbers = vocabulary.numbers(self.words)
-        self.hashes = vocabulary.hashes()[self.numbers]
-        starts = np.cumsum(sizes) - sizes
-        inside = np.arange(len(self.words)) - np.repeat(starts, sizes)
+    def __init__(self, langs: pa.Array, chunks: pa.Array, times: np.ndarray) -> None:
+        parts = pc.split_pattern(chunks, " ")
+        coded = parts.flatten().dictionary_encode()
+        self.vocabulary, self.numbers = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+        words = [w.encode() for w in self.vocabulary.to_pylist()]
+        self.hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))[self.numbers]
+        self.is_word = np.array([w != _BREAK for w in words], bool)[self.numbers]
+        sizes = parts.value_lengths().to_numpy()
+        inside = np.arange(len(self.numbers)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         self.times = np.where(inside < np.repeat(sizes - OVERLAP, sizes), np.repeat(times, sizes), 0)
         coded = langs.dictionary_encode()
-        self.langs, self.lang = coded.dictionary.to_pylist(), np.repeat(coded.indices.to_numpy(), sizes)
-        self.salts = np.array([xxhash.xxh64_intdigest(lang) for lang in self.langs], np.uint64)
-        self.is_word = self.numbers != vocabulary[_BREAK]
+        self.langs, self.lang = coded.dictionary, np.repeat(coded.indices.to_numpy(), sizes)
+        self.salts = np.array([xxhash.xxh64_intdigest(lang) for lang in self.langs.to_pylist()], np.uint64)
 
     def starts(self, size: int) -> np.ndarray:
         """Where phrases of ``size`` words start."""
-        n = max(0, len(self.words) - size + 1)
+        n = max(0, len(self.numbers) - size + 1)
         fits = self.times[:n] > 0
         for i in range(size):
             fits = fits & self.is_word[i : i + n]
@@ -164,28 +150,39 @@ class Phrases:
             total ^= total >> np.uint64(29)
         return total >> np.uint64(64 - KEY_BITS)
 
-    def counted(self, places: list[np.ndarray]) -> Iterator[tuple[str, bytes, int, int]]:
-        """Language, text, words and occurrences of the phrases at ``places[0]`` (one word), ``places[1]`` (two words) and so on.
+    def n_words(self) -> pa.RecordBatch:
+        """All words of each language, as a row without a phrase."""
+        at = self.starts(1)
+        totals = np.zeros(len(self.langs), np.int64)
+        np.add.at(totals, self.lang[at], self.times[at])
+        return _counts(self.langs, pa.nulls(len(totals), pa.string()), 0, totals)
+
+    def counted(self, places: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """Occurrences of the phrases at ``places[0]`` (one word), ``places[1]`` (two words) and so on.
 
         Every place of a longer phrase is one of the shorter ones too.
         """
         codes = self.lang.astype(np.int64)
         for size, at in enumerate(places, 1):
-            pairs = codes[at] * (int(self.numbers.max(initial=0)) + 1) + self.numbers[at + size - 1]
+            pairs = codes[at] * len(self.vocabulary) + self.numbers[at + size - 1]
             _, first, codes_here = np.unique(pairs, return_index=True, return_inverse=True)
-            codes = np.zeros(len(self.words), np.int64)
+            codes = np.zeros(len(self.numbers), np.int64)
             codes[at] = codes_here
             times = np.zeros(len(first), np.int64)
             np.add.at(times, codes_here, self.times[at])
-            for i, n in zip(at[first].tolist(), times.tolist()):
-                yield self.langs[self.lang[i]], b" ".join(self.words[i : i + size]), size, n
+            words = [self.vocabulary.take(pa.array(self.numbers[at[first] + i])) for i in range(size)]
+            yield _counts(self.langs.take(pa.array(self.lang[at[first]])), pc.binary_join_element_wise(*words, " "), size, times)
+
+
+def _counts(langs: pa.Array, phrases: pa.Array, size: int, times: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"lang": langs, "phrase": phrases, "n_words": pa.array(np.full(len(times), size, np.int32)), "n": pa.array(times)})
 
 
 def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[Phrases]:
     for batch in batches:
         for i in range(0, len(batch), CHUNKS_AT_ONCE):
             lang, chunk, n = batch.slice(i, CHUNKS_AT_ONCE).columns
-            yield Phrases(lang, chunk, n.to_numpy(), Vocabulary())
+            yield Phrases(lang, chunk, n.to_numpy())
 
 
 #: Tells for phrases and places whether phrases of some number of words there may be frequent.
@@ -203,7 +200,7 @@ def _phrase_counts(chunks: DataFrame, min_times: int) -> DataFrame:
     def of_frequent_pairs(phrases: Phrases, size: int) -> np.ndarray:
         """Phrases are as rare as their rarest pair of words."""
         pairs = np.flatnonzero(phrases.is_word[:-1] & phrases.is_word[1:])
-        frequent = np.zeros(len(phrases.words), bool)
+        frequent = np.zeros(len(phrases.numbers), bool)
         frequent[pairs[short(phrases, pairs, 2)]] = True
         at = phrases.starts(size)
         for i in range(size - 1):
@@ -215,16 +212,12 @@ def _phrase_counts(chunks: DataFrame, min_times: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for phrases in _phrases(batches):
             at = phrases.starts(1)
-            totals = np.bincount(phrases.lang[at], phrases.times[at], len(phrases.langs))
-            rows = [(lang, None, 0, int(n)) for lang, n in zip(phrases.langs, totals)]
             places = [at[short(phrases, at, 1)]]
             for size, frequent in ((2, short), (3, long), (4, long)):
                 at = np.intersect1d(places[-1], phrases.starts(size), assume_unique=True)
                 places.append(at[frequent(phrases, at, size)])
-            rows += phrases.counted(places)
-            lang, phrase, size, n = zip(*rows)
-            yield pa.record_batch({"lang": pa.array(lang, pa.string()), "phrase": pa.array(phrase, pa.binary()).cast(pa.string()),
-                                   "n_words": pa.array(size, pa.int32()), "n": pa.array(n, pa.int64())})
+            yield phrases.n_words()
+            yield from phrases.counted(places)
 
     return (chunks.mapInArrow(count, "lang string, phrase string, n_words int, n long").groupBy("lang", "phrase", "n_words")
             .agg(F.sum("n").alias("n")).where((F.col("n") >= min_times) | F.col("phrase").isNull()))
