@@ -11,9 +11,8 @@ words and for lines of few words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +30,14 @@ MIN_WORDS = 6
 #: Shorter lines must be equal: in a few words an edit makes another line.
 MIN_CHARS = 30
 
-# An odd number for every byte, from which a word's hash is summed.
-_BYTE_NUMBERS = np.random.default_rng(1).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+#: Characters of text that a task handles at once.
+SLICE_CHARS = 1_000_000
+#: Numbers of 64 bits that tell which words a line has.
+SIGNATURE = 4
+
+# Base of the rolling hash and its inverse, modulo 2 ** 64.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 def line_hash(line: str) -> tuple[int, int]:
@@ -47,22 +52,22 @@ def segments(length: int, edits: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
 
 
-def segment_keys(line: str, edits: int) -> tuple[list[int], list[int]]:
-    """Hashes of a line's own segments, and of its substrings that may equal a segment of another line.
+@lru_cache(maxsize=4096)
+def _char_segments(length: int, edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """First character, size and salt of a line's own segments, and of its substrings that may equal a segment of another line.
 
     The others are as long as this line or up to ``edits`` shorter.  Where a
     substring may start follows from the edits left before and after it.
     """
-    key = lambda length, i, text: xxhash.xxh64_intdigest(text.encode(), length * (edits + 1) + i)
-    own = [key(len(line), i, line[a : a + size]) for i, (a, size) in enumerate(segments(len(line), edits))]
+    own = [(a, size, length * (edits + 1) + i) for i, (a, size) in enumerate(segments(length, edits))]
     probes = []
     for shorter in range(edits + 1):
-        length = len(line) - shorter
-        for i, (a, size) in enumerate(segments(length, edits)):
+        other = length - shorter
+        for i, (a, size) in enumerate(segments(other, edits)):
             first = max(a - i, a + shorter - (edits - i))
             last = min(a + i, a + shorter + (edits - i))
-            probes += [key(length, i, line[s : s + size]) for s in range(first, last + 1) if shorter or s != a]
-    return own, probes
+            probes += [(s, size, other * (edits + 1) + i) for s in range(first, last + 1) if shorter or s != a]
+    return np.array(own, np.int64).reshape(-1, 3), np.array(probes, np.int64).reshape(-1, 3)
 
 
 def word_edits(n_words: int) -> int:
@@ -70,49 +75,128 @@ def word_edits(n_words: int) -> int:
     return max(1, n_words // WORDS_PER_EDIT) if n_words >= MIN_WORDS else 0
 
 
-def word_keys(line: str) -> tuple[list[int], list[int]]:
-    """As ``segment_keys``, with segments of whole words, for ``word_edits`` of the shorter line."""
-    text = line.encode()
-    starts = [0, *accumulate(len(word) + 1 for word in text.split(b" "))]
-    own, probes = (
-        {xxhash.xxh64_intdigest(text[starts[at] : starts[at + size] - 1], size) for at, size in some}
-        for some in _word_segments(len(starts) - 1))
-    return [*own], [*(probes - own)]
-
-
 @lru_cache(maxsize=4096)
-def _word_segments(n: int) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+def _word_segments(n: int) -> tuple[np.ndarray, np.ndarray]:
     """First word and size of the segments of a line of ``n`` words, and of its parts that may equal one of a shorter line.
 
     Segments have one size for all lines with the same number of edits, short
     lines apart, so that one part serves many lengths of the other line.
     """
     if n < MIN_WORDS:
-        return [], []
+        return np.zeros((0, 2), np.int64), np.zeros((0, 2), np.int64)
     layout = lambda m: (k := word_edits(m), m // 2 if m < WORDS_PER_EDIT else WORDS_PER_EDIT * k // (k + 1))
     edits, size = layout(n)
-    own = [(i * size, size) for i in range(edits + 1)]
+    own = np.array([(i * size, size) for i in range(edits + 1)])
     longer_by: dict[tuple[int, int], list[int]] = {}
     for m in range(n, max(MIN_WORDS, n - edits) - 1, -1):
         if n - m <= word_edits(m):
             longer_by.setdefault(layout(m), []).append(n - m)
-    probes = set()
+    reached = {size: np.zeros(n, bool) for _, size in longer_by}
     for (edits, size), more in longer_by.items():
-        reached = 0
         # The first segment without an edit has as many edits before it as segments.
         for i in range(edits + 1):
             first = i * size + max(-i, more[0] - (edits - i))
-            last = min(i * size + min(i, more[-1] + edits - i), n - size)
-            probes.update((at, size) for at in range(max(first, reached), last + 1))
-            reached = max(reached, last + 1)
-    return own, sorted(probes.difference(own))
+            reached[size][max(first, 0) : min(i * size + min(i, more[-1] + edits - i), n - size) + 1] = True
+    reached[own[0, 1]][own[:, 0]] = False
+    probes = [np.column_stack([at := np.flatnonzero(some), np.full(len(at), size)]) for size, some in reached.items()]
+    return own, np.concatenate(probes)
+
+
+@lru_cache(maxsize=8)
+def _powers(base: int, bits: int) -> np.ndarray:
+    """The first 2 ** ``bits`` powers of ``base``, modulo 2 ** 64."""
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full((1 << bits) - 1, base, np.uint64)]))
+
+
+class Lines:
+    """Some lines at once, with a rolling hash that gives the hash of any part of them."""
+
+    def __init__(self, lines: Sequence[str]) -> None:
+        chars = np.frombuffer("".join(line + " " for line in lines).encode("utf-32-le"), np.uint32)
+        self.sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+        self.starts = np.cumsum(self.sizes + 1) - self.sizes - 1
+        room = len(chars).bit_length()
+        self._back = _powers(_INVERSE, room)
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(chars.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, room)[: len(chars)])])
+        self.word_ends = np.flatnonzero(chars == 32)
+        self.word_starts = np.concatenate([[0], self.word_ends[:-1] + 1])
+        self.first_words = np.searchsorted(self.word_starts, self.starts)
+        self.n_words = np.diff(self.first_words, append=len(self.word_ends))
+
+    def hashes(self, first: np.ndarray, end: np.ndarray, salt: np.ndarray) -> np.ndarray:
+        """Hashes of the characters from ``first`` up to ``end``."""
+        return _mixed((self._sums[end] - self._sums[first]) * self._back[first] + _mixed(salt.astype(np.uint64)))
+
+    def word_keys(self, lines: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Hashes of the segments of whole words of those lines, and of parts that may equal one: each as (line, hash)."""
+        def keys(line: np.ndarray, parts: np.ndarray) -> np.ndarray:
+            first = self.first_words[line] + parts[:, 0]
+            return self.hashes(self.word_starts[first], self.word_ends[first + parts[:, 1] - 1], parts[:, 1] << 1)
+
+        return _keys(lines, [_word_segments(n) for n in self.n_words[lines].tolist()], keys)
+
+    def segment_keys(self, lines: np.ndarray, edits: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """As ``word_keys``, with segments of characters."""
+        def keys(line: np.ndarray, parts: np.ndarray) -> np.ndarray:
+            first = self.starts[line] + parts[:, 0]
+            return self.hashes(first, first + parts[:, 1], parts[:, 2] << 1 | 1)
+
+        return _keys(lines, [_char_segments(size, edits) for size in self.sizes[lines].tolist()], keys)
+
+    def signatures(self) -> np.ndarray:
+        """For each line SIGNATURE numbers whose bits tell whether the words of each hash are odd or even in number."""
+        bits = self.hashes(self.word_starts, self.word_ends, np.zeros(1)) >> np.uint64(56)
+        flags = np.where(bits % SIGNATURE == np.arange(SIGNATURE)[:, None], np.uint64(1) << bits // np.uint64(SIGNATURE), np.uint64(0))
+        return np.bitwise_xor.reduceat(flags, self.first_words, axis=1).view(np.int64)
+
+
+def _keys(lines: np.ndarray, segments_of: list[tuple], hashes: Callable) -> list[tuple[np.ndarray, np.ndarray]]:
+    found = []
+    for parts in zip(*segments_of):
+        owners = np.repeat(lines, np.fromiter(map(len, parts), np.int64, len(parts)))
+        found.append((owners, hashes(owners, np.concatenate(parts))))
+    return found or [(np.zeros(0, np.int64), np.zeros(0, np.uint64))] * 2
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    numbers = (numbers ^ numbers >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+    return numbers ^ numbers >> np.uint64(29)
+
+
+def word_keys(line: str) -> tuple[list[int], list[int]]:
+    """Hashes of a line's segments of whole words, and of its parts that may equal one of another line, for ``word_edits`` of the shorter."""
+    return tuple(hashes.tolist() for _, hashes in Lines([line]).word_keys(np.zeros(1, np.int64)))
+
+
+def segment_keys(line: str, edits: int) -> tuple[list[int], list[int]]:
+    """As ``word_keys``, with segments of characters, for ``edits`` characters."""
+    return tuple(hashes.tolist() for _, hashes in Lines([line]).segment_keys(np.zeros(1, np.int64), edits))
 
 
 def is_near(a: str, b: str, edits: int) -> bool:
     """Whether two lines differ by ``edits`` characters at most, or by as many words as the shorter one allows."""
+    if within_edits(*unlike(a, b), edits):
+        return True
     x, y = a.split(" "), b.split(" ")
     allowed = word_edits(min(len(x), len(y)))
-    return abs(len(x) - len(y)) <= allowed and distance(x, y) <= allowed or within_edits(a, b, edits)
+    return abs(len(x) - len(y)) <= allowed and distance(*unlike(x, y)) <= allowed
+
+
+def unlike(a: Sequence, b: Sequence) -> tuple[Sequence, Sequence]:
+    """Both without what they have in common at the start and at the end, which changes no distance."""
+    start = _shared(min(len(a), len(b)), lambda n: a[:n] == b[:n])
+    a, b = a[start:], b[start:]
+    end = _shared(min(len(a), len(b)), lambda n: a[len(a) - n :] == b[len(b) - n :])
+    return a[: len(a) - end], b[: len(b) - end]
+
+
+def _shared(most: int, equal: Callable[[int], bool]) -> int:
+    """The greatest number up to ``most`` for which ``equal`` holds; it holds for all smaller ones."""
+    least = 0
+    while least < most:
+        middle = (least + most + 1) // 2
+        least, most = (middle, most) if equal(middle) else (least, middle - 1)
+    return least
 
 
 def distance(a: Sequence, b: Sequence) -> int:
@@ -174,17 +258,16 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, others: lis
     """
     def mark_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = ((doc_id, place, line) for doc_id, text in zip(*batch.columns)
+            rows = ((doc_id.as_py(), place, line) for doc_id, text in zip(*batch.columns)
                     for line, place in first_places(text.as_py()).items())
-            while some := [*islice(rows, 2000)]:
-                yield _marked(some, max_edits)
+            yield from (_marked(some, max_edits) for some in _slices(rows))
 
     lines = stored(
         docs.where("doc_id is not null and text is not null").select("doc_id", "text")
         .mapInArrow(mark_lines, _MARKS), "lines")
     distinct = stored(lines.groupBy("high", "low").agg(
         F.min("doc_id").alias("first_doc"), F.count("*").alias("n"),
-        *[F.first(c).alias(c) for c in ("words", "bits", "own", "probes")]), "distinct-lines")
+        *[F.first(c).alias(c) for c in (*_WORDS, "n_words", "bits", "own", "probes")]), "distinct-lines")
 
     later = _later_lines(docs, lines, _near_lines(docs, distinct, max_edits))
     rulings = (distinct.where("n > 1").join(later, ["high", "low"], "left_anti").select("high", "low", "first_doc")
@@ -195,9 +278,10 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, others: lis
 
     @F.arrow_udf("text string, n_lines int, n_dropped int")
     def rebuild(texts: pa.Array, dropped: pa.Array) -> pa.Array:
-        rows = [keep_lines(t, set(d or ())) for t, d in zip(texts.to_pylist(), dropped.to_pylist())]
-        return pa.array([dict(zip(("text", "n_lines", "n_dropped"), r)) for r in rows],
-                        pa.struct({"text": pa.string(), "n_lines": pa.int32(), "n_dropped": pa.int32()}))
+        kind = pa.struct({"text": pa.string(), "n_lines": pa.int32(), "n_dropped": pa.int32()})
+        parts = [pa.array([keep_lines(t.as_py(), set(d.as_py() or ())) for t, d in zip(texts[i : i + 500], dropped[i : i + 500])], kind)
+                 for i in range(0, len(texts), 500)]
+        return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     carried = [F.struct(*others).alias("others")] if others else []
     return (docs.select("doc_id", "text", *carried).join(dropped, F.col("doc_id") == F.col("of_doc"), "left")
@@ -225,38 +309,48 @@ def keep_lines(text: str | None, dropped: set[int]) -> tuple[str | None, int, in
     return "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-_MARKS = "doc_id long, place int, high long, low long, words long, bits int, own array<long>, probes array<long>"
+_WORDS = [f"words{i}" for i in range(SIGNATURE)]
+_MARKS = f"doc_id long, place int, high long, low long, {', '.join(f'{c} long' for c in _WORDS)}, n_words int, bits int, own array<long>, probes array<long>"
 
 
-def _marked(rows: Sequence[tuple], edits: int) -> pa.RecordBatch:
-    doc_ids, places, lines = zip(*rows)
-    n_words = [line.count(" ") + 1 for line in lines]
-    keys = [_near_keys(line, n, edits) if len(line) >= MIN_CHARS else ([], []) for line, n in zip(lines, n_words)]
-    # An edited character changes the number of at most three words, an edited word that of two.
-    bits = [max(3 * edits, 2 * word_edits(n)) for n in n_words]
-    hashes = np.array([line_hash(line) for line in lines], np.int64)
-    arrays = [pa.ListArray.from_arrays(np.cumsum([0, *map(len, some)], dtype=np.int32),
-                                       np.fromiter(chain.from_iterable(some), np.uint64).view(np.int64)) for some in zip(*keys)]
-    columns = [pa.array([x.as_py() for x in doc_ids], pa.int64()), pa.array(places, pa.int32()), *map(pa.array, hashes.T.copy()),
-               pa.array(_word_bits(lines, n_words)), pa.array(bits, pa.int32()), *arrays]
-    return pa.RecordBatch.from_arrays(columns, ["doc_id", "place", "high", "low", "words", "bits", "own", "probes"])
+def _slices(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
+    """Rows by SLICE_CHARS of their lines, or one by one where lines are longer."""
+    some, size = [], 0
+    for row in rows:
+        some.append(row)
+        size += len(row[2]) + 1
+        if size > SLICE_CHARS:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
 
 
-def _near_keys(line: str, n_words: int, edits: int) -> tuple[list[int], list[int]]:
-    own, probes = word_keys(line)
+def _marked(rows: Sequence[tuple], edits: int) -> pa.RecordBatch:
+    doc_ids, places, texts = zip(*rows)
+    lines = Lines(texts)
+    allowed = np.array([word_edits(n) for n in lines.n_words.tolist()])
+    long = lines.sizes >= MIN_CHARS
     # An edited character changes two words at most, so lines that allow twice as many words need no other keys.
-    if word_edits(n_words - edits) < 2 * edits:
-        own, probes = (x + y for x, y in zip((own, probes), segment_keys(line, edits)))
-    return own, probes
+    few = np.array([word_edits(n - edits) < 2 * edits for n in lines.n_words.tolist()], bool)
+    of_words, of_chars = lines.word_keys(np.flatnonzero(long)), lines.segment_keys(np.flatnonzero(long & few), edits)
+    own, probes = (_lists(len(rows), *map(np.concatenate, zip(*some))) for some in zip(of_words, of_chars))
+    # An edited character changes the number of at most three words, an edited word that of two.
+    bits = np.maximum(3 * edits, 2 * allowed).astype(np.int32)
+    hashes = np.array([line_hash(line) for line in texts], np.int64)
+    columns = [pa.array(doc_ids, pa.int64()), pa.array(places, pa.int32()), *map(pa.array, hashes.T.copy()),
+               *map(pa.array, lines.signatures()), pa.array(lines.n_words.astype(np.int32)), pa.array(bits), own, probes]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "place", "high", "low", *_WORDS, "n_words", "bits", "own", "probes"])
 
 
-def _word_bits(lines: Sequence[str], n_words: list[int]) -> np.ndarray:
-    """For each line 64 bits that tell whether the words of each hash are odd or even in number."""
-    text = np.frombuffer("".join(line + " " for line in lines).encode(), np.uint8)
-    starts = np.concatenate([[0], np.flatnonzero(text == 32)[:-1] + 1])
-    place = np.arange(len(text)) - np.repeat(starts, np.diff(np.append(starts, len(text))))
-    words = np.add.reduceat(_BYTE_NUMBERS[text] * (2 * place + 1).astype(np.uint64), starts)
-    return np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(58)), np.cumsum([0, *n_words])[:-1]).view(np.int64)
+def _lists(n: int, lines: np.ndarray, keys: np.ndarray) -> pa.ListArray:
+    """The distinct keys of each of ``n`` lines."""
+    order = np.lexsort((keys, lines))
+    lines, keys = lines[order], keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (lines[1:] != lines[:-1]) | (keys[1:] != keys[:-1])
+    ends = np.searchsorted(lines[new], np.arange(n + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, keys[new].view(np.int64))
 
 
 def _near_lines(docs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
@@ -266,27 +360,40 @@ def _near_lines(docs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
     those that this did not link are compared pair by pair, so that a large
     group of near copies takes few comparisons and no link is missed.
     """
-    keyed = distinct.select(F.explode(F.concat("own", "probes")).alias("key"), F.col("low").alias("line"))
+    keyed = distinct.select(F.explode(F.concat("own", "probes")).alias("key"), F.col("low").alias("line"), "n")
     mixed = F.col("line").bitwiseXOR(F.col("key"))  # another order for every key, so other lines come first
-    shared = stored(keyed.groupBy("key").agg(F.min(mixed).alias("one"), F.max(mixed).alias("other")).where("one <> other")
+    # The line that stands most often is likely to be the one that others were made from.
+    shared = stored(keyed.groupBy("key").agg(F.min(mixed).alias("one"), F.max(F.struct("n", mixed.alias("line")))["line"].alias("other"),
+                                             F.max(mixed).alias("last")).where("one <> last")
                     .select("key", *[F.col(c).bitwiseXOR(F.col("key")).alias(c) for c in ("one", "other")]), "shared-keys")
     shared = _small(shared)
     met = stored(
-        distinct.select(F.col("low").alias("line"), "words", "bits", "own", F.explode(F.concat("own", "probes")).alias("key"))
-        .join(shared, "key").select("key", "line", "words", "bits", F.array_contains("own", F.col("key")).alias("is_own"),
-                                    "one", "other"), "shared-segments")
+        distinct.select(F.col("low").alias("line"), "own", F.explode(F.concat("own", "probes")).alias("key"))
+        .join(shared, "key").select("key", "line", F.array_contains("own", F.col("key")).alias("is_own"), "one", "other"), "shared-segments")
     stars = met.select("line", F.explode(F.array("one", "other")).alias("to")).where("line <> to")
     linked = stored(connected_components(_links(docs, distinct, stars, edits)), "linked-lines")
+    rest = stored(_unlinked(met, linked, distinct), "unlinked-lines")
+    return connected_components(linked.toDF("a", "b").union(_links(docs, distinct, _similar_pairs(rest, edits), edits)))
 
-    grouped = met.join(linked, met["line"] == linked["node"], "left").select(
-        "key", "line", "words", "bits", "is_own", F.coalesce("root", "line").alias("root"))
+
+def _unlinked(met: DataFrame, linked: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The lines of all keys whose lines are not yet in one group, with what tells lines apart."""
+    grouped = met.join(linked, met["line"] == linked["node"], "left").select("key", "line", "is_own", F.coalesce("root", "line").alias("root"))
     open_keys = grouped.groupBy("key").agg(F.min("root").alias("one"), F.max("root").alias("other")).where("one <> other")
-    rest = stored(grouped.join(open_keys.select("key"), "key"), "unlinked-lines")
+    return grouped.join(open_keys.select("key"), "key").join(distinct.select(F.col("low").alias("line"), "n_words", "bits", *_WORDS), "line")
+
+
+def _similar_pairs(rest: DataFrame, edits: int) -> DataFrame:
+    """Lines that share a key, are not yet linked, and have words that near lines may have: line, to.
+
+    Replacing a word changes the number of two words, adding or dropping one
+    that of one word and the length.
+    """
     a, b = rest.where("is_own").alias("a"), rest.alias("b")
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root"))
-                   & (F.bit_count(F.col("a.words").bitwiseXOR(F.col("b.words"))) <= F.col("a.bits")))
-    more = _links(docs, distinct, pairs.select("a.line", F.col("b.line").alias("to")), edits)
-    return connected_components(linked.toDF("a", "b").union(more))
+    differing = sum((F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in _WORDS), F.lit(0))
+    allowed = F.greatest(F.lit(3 * edits), F.least("a.bits", "b.bits") - F.abs(F.col("a.n_words") - F.col("b.n_words")))
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & (differing <= allowed))
+    return pairs.select("a.line", F.col("b.line").alias("to"))
 
 
 def _small(df: DataFrame) -> DataFrame:
