@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from staysearch.llm.repeated_keys import KEY_BITS, repeated_keys
 from staysearch.llm.tables import stored
 
 #: Words in the longest phrase; chunks overlap by one less.
@@ -33,8 +34,6 @@ BEST = 2000
 FILTER_LONGS = 1 << 22
 #: Bytes of text, and chunks, that a task takes apart at once.
 SLICE_BYTES, CHUNKS_AT_ONCE = 4_000_000, 6_000
-#: Hashes of phrases that a task sorts at once, and their bits.
-KEYS_AT_ONCE, KEY_BITS = 3_000_000, 48
 
 # Stands where a phrase may not go on; no word holds it.
 _BREAK = b"."
@@ -227,45 +226,15 @@ def _frequent_filter(chunks: DataFrame, min_times: int, sizes: tuple[int, ...],
     """A filter that lets through all phrases of those sizes with ``min_times`` occurrences or more, and few others.
 
     ``places`` gives where phrases to be counted start.  Only hashes are
-    counted.  A task sends those of one range as a row, because sorted
-    hashes take half the room.
+    counted.
     """
-    ranges = max(1, chunks.count() * CHUNK_WORDS * len(sizes) // KEYS_AT_ONCE)
-    step = -(-(1 << KEY_BITS) // ranges)
-
-    def summed(keys: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
-        total = np.zeros(len(distinct), np.int64)
-        np.add.at(total, which, np.concatenate(times))
-        return distinct, total
-
-    def by_range(keys: list[np.ndarray], times: list[np.ndarray]) -> pa.RecordBatch:
-        distinct, total = summed(keys, times)
-        part = (distinct // np.uint64(step)).astype(np.int64)
-        starts = np.flatnonzero(np.diff(part, prepend=-1))
-        ends = [*starts[1:], len(part)]
-        return pa.record_batch({"range": part[starts], "keys": pa.array([pack(distinct[a:b]) for a, b in zip(starts, ends)], pa.binary()),
-                                "times": pa.array([total[a:b] for a, b in zip(starts, ends)], pa.list_(pa.int64()))})
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, times, n = [], [], 0
+    def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for phrases in _phrases(batches):
             for size in sizes:
                 at = places(phrases, size)
-                keys.append(phrases.keys(at, size))
-                times.append(phrases.times[at])
-                n += len(at)
-            if n > KEYS_AT_ONCE:
-                yield by_range(keys, times)
-                keys, times, n = [], [], 0
-        if n:
-            yield by_range(keys, times)
-
-    def merge(table: pa.Table) -> pa.Table:
-        keys, total = summed([unpack(k) for k in table["keys"].to_pylist()], [t.values.to_numpy() for t in table["times"]])
-        return pa.table({"key": keys[total >= min_times].view(np.int64)})
-
-    frequent = (chunks.mapInArrow(count, "range long, keys binary, times array<long>").groupBy("range").applyInArrow(merge, "key long"))
+                yield phrases.keys(at, size), phrases.times[at]
+
+    frequent = repeated_keys(chunks, keys_of, chunks.count() * CHUNK_WORDS * len(sizes), min_times)
     # Two of 64 bits in one of FILTER_LONGS numbers stand for a hash, so the driver gets no more than that many rows.
     bit = lambda shift: F.expr(f"shiftleft(1L, cast(shiftright(key, {shift}) & 63 as int))")
     bits = (frequent.groupBy(F.col("key").bitwiseAND(FILTER_LONGS - 1).alias("at"))
@@ -282,15 +251,6 @@ def _frequent_filter(chunks: DataFrame, min_times: int, sizes: tuple[int, ...],
     return may_be_frequent
 
 
-def pack(keys: np.ndarray) -> bytes:
-    """Sorted numbers as the bytes of their differences: first all lowest bytes, last all highest ones, which are mostly zero."""
-    return np.diff(keys, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def unpack(data: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel(), dtype=np.uint64)
-
-
 def _part(first: Column | int, size: Column | int) -> Column:
     """Some neighbouring words of ``phrase``, from word ``first`` (counted from 1)."""
     return F.array_join(F.slice(F.split("phrase", " "), first, size), " ")

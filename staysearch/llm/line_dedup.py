@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from staysearch.llm.components import connected_components
+from staysearch.llm.repeated_keys import KEY_BITS, repeated_keys
 from staysearch.llm.tables import stored
 
 #: Characters that may differ in any line.
@@ -125,7 +126,7 @@ class Lines:
 
     def hashes(self, first: np.ndarray, end: np.ndarray, salt: np.ndarray) -> np.ndarray:
         """Hashes of the characters from ``first`` up to ``end``."""
-        return _mixed((self._sums[end] - self._sums[first]) * self._back[first] + _mixed(salt.astype(np.uint64)))
+        return _mixed((self._sums[end] - self._sums[first]) * self._back[first] + _mixed(salt.astype(np.uint64))) >> np.uint64(64 - KEY_BITS)
 
     def word_keys(self, lines: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """Hashes of the segments of whole words of those lines, and of parts that may equal one: each as (line, hash)."""
@@ -145,7 +146,7 @@ class Lines:
 
     def signatures(self) -> np.ndarray:
         """For each line SIGNATURE numbers whose bits tell whether the words of each hash are odd or even in number."""
-        bits = self.hashes(self.word_starts, self.word_ends, np.zeros(1)) >> np.uint64(56)
+        bits = self.hashes(self.word_starts, self.word_ends, np.zeros(1)) >> np.uint64(KEY_BITS - 8)
         flags = np.where(bits % SIGNATURE == np.arange(SIGNATURE)[:, None], np.uint64(1) << bits // np.uint64(SIGNATURE), np.uint64(0))
         return np.bitwise_xor.reduceat(flags, self.first_words, axis=1).view(np.int64)
 
@@ -360,16 +361,21 @@ def _near_lines(docs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
     those that this did not link are compared pair by pair, so that a large
     group of near copies takes few comparisons and no link is missed.
     """
-    keyed = distinct.select(F.explode(F.concat("own", "probes")).alias("key"), F.col("low").alias("line"), "n")
-    mixed = F.col("line").bitwiseXOR(F.col("key"))  # another order for every key, so other lines come first
-    # The line that stands most often is likely to be the one that others were made from.
-    shared = stored(keyed.groupBy("key").agg(F.min(mixed).alias("one"), F.max(F.struct("n", mixed.alias("line")))["line"].alias("other"),
-                                             F.max(mixed).alias("last")).where("one <> last")
-                    .select("key", *[F.col(c).bitwiseXOR(F.col("key")).alias(c) for c in ("one", "other")]), "shared-keys")
-    shared = _small(shared)
-    met = stored(
-        distinct.select(F.col("low").alias("line"), "own", F.explode(F.concat("own", "probes")).alias("key"))
-        .join(shared, "key").select("key", "line", F.array_contains("own", F.col("key")).alias("is_own"), "one", "other"), "shared-segments")
+    def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for keys in batch.columns:
+                keys = keys.flatten().to_numpy().view(np.uint64)
+                yield keys, np.ones(len(keys), np.int64)
+
+    n_keys = distinct.agg(F.sum(F.size("own") + F.size("probes"))).first()[0] or 0
+    shared = _small(stored(repeated_keys(distinct.select("own", "probes"), keys_of, n_keys, 2), "shared-keys"))
+    met = stored(distinct.select(F.col("low").alias("line"), "n", "own", F.explode(F.concat("own", "probes")).alias("key"))
+                 .join(shared, "key").select("key", "line", "n", F.array_contains("own", F.col("key")).alias("is_own")), "shared-segments")
+    # The line that stands most often is likely to be the one that others were made from.  The order
+    # of others depends on the key, so that each key has another one.
+    other = F.struct("n", F.xxhash64("line", "key"), "line")
+    centres = met.groupBy("key").agg(F.max(other)["line"].alias("one"), F.min(other)["line"].alias("other"))
+    met = stored(met.drop("n").join(centres, "key"), "segment-centres")
     stars = met.select("line", F.explode(F.array("one", "other")).alias("to")).where("line <> to")
     linked = stored(connected_components(_links(docs, distinct, stars, edits)), "linked-lines")
     rest = stored(_unlinked(met, linked, distinct), "unlinked-lines")

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from staysearch.llm import collocations, whitening
+from staysearch.llm import collocations, repeated_keys, whitening
 
 
 def plain_phrases(rows, min_times, best):
@@ -47,7 +47,7 @@ def odd_texts():
 
 
 def test_phrases_equal_a_plain_count(spark, odd_texts, monkeypatch):
-    monkeypatch.setattr(collocations, "KEYS_AT_ONCE", 3000)  # several ranges of hashes
+    monkeypatch.setattr(repeated_keys, "KEYS_AT_ONCE", 3000)  # several ranges of hashes
     docs = spark.createDataFrame([(*r, 1, "x") for r in odd_texts], "lang string, text string, n long, phrase string")
     found = collocations.mine_phrases(docs, min_times=5, best=200)
     assert sorted(map(tuple, found.collect())) == plain_phrases(odd_texts, 5, 200)
@@ -65,7 +65,7 @@ def test_chunks_overlap_by_whole_windows(odd_texts):
 
 def test_sorted_hashes_are_packed_without_loss():
     keys = np.unique(np.random.default_rng(5).integers(0, 1 << 48, 999).astype(np.uint64))
-    assert (collocations.unpack(collocations.pack(keys)) == keys).all()
+    assert (repeated_keys.unpack(repeated_keys.pack(keys)) == keys).all()
 
 
 def vectors(spark, rows):
