@@ -180,7 +180,7 @@ def is_near(a: str, b: str, edits: int) -> bool:
         return True
     x, y = a.split(" "), b.split(" ")
     allowed = word_edits(min(len(x), len(y)))
-    return abs(len(x) - len(y)) <= allowed and distance(*unlike(x, y)) <= allowed
+    return abs(len(x) - len(y)) <= allowed and distance(*unlike(x, y), allowed) <= allowed
 
 
 def unlike(a: Sequence, b: Sequence) -> tuple[Sequence, Sequence]:
@@ -200,8 +200,8 @@ def _shared(most: int, equal: Callable[[int], bool]) -> int:
     return least
 
 
-def distance(a: Sequence, b: Sequence) -> int:
-    """Items to insert, delete or replace to turn ``a`` into ``b``.
+def distance(a: Sequence, b: Sequence, most: int | None = None) -> int:
+    """Items to insert, delete or replace to turn ``a`` into ``b``, or some number over ``most`` if there are more than that.
 
     Keeps one column of the edit table, as bits that tell where it rises
     (``up``) and falls (``down``) from one row to the next.
@@ -211,11 +211,15 @@ def distance(a: Sequence, b: Sequence) -> int:
         places[x] = places.get(x, 0) | 1 << i
     full, last = (1 << len(a)) - 1, 1 << len(a) >> 1
     up, down, found = full, 0, len(a)
-    for y in b:
+    # Each item of b lowers the last row by one at most.
+    limit = len(b) + (len(a) + len(b) if most is None else most)
+    for i, y in enumerate(b, 1):
         match = places.get(y, 0)
         level = ((match & up) + up ^ up) | match | down
         right, left = down | full & ~(level | up), up & level
         found += bool(right & last) - bool(left & last)
+        if found + i > limit:
+            return found + i - len(b)
         right, left = right << 1 | 1, left << 1
         up, down = full & (left | ~(match | down | right)), full & right & (match | down)
     return found if a else len(b)
@@ -262,6 +266,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, others: lis
             rows = ((doc_id.as_py(), place, line) for doc_id, text in zip(*batch.columns)
                     for line, place in first_places(text.as_py()).items())
             yield from (_marked(some, max_edits) for some in _slices(rows))
+            pa.default_memory_pool().release_unused()  # the Python process outlives its task
 
     lines = stored(
         docs.where("doc_id is not null and text is not null").select("doc_id", "text")
@@ -332,13 +337,15 @@ def _marked(rows: Sequence[tuple], edits: int) -> pa.RecordBatch:
     lines = Lines(texts)
     allowed = np.array([word_edits(n) for n in lines.n_words.tolist()])
     long = lines.sizes >= MIN_CHARS
-    # An edited character changes two words at most, so lines that allow twice as many words need no other keys.
-    few = np.array([word_edits(n - edits) < 2 * edits for n in lines.n_words.tolist()], bool)
+    # One edited character changes one word of the line with fewer words, though it may join or split two of the
+    # other, so some segment of words stays whole.  Several may do both: they change two words each at most.
+    changed = edits if edits < 2 else 2 * edits
+    few = np.array([word_edits(n - edits) < changed for n in lines.n_words.tolist()], bool)
     of_words, of_chars = lines.word_keys(np.flatnonzero(long)), lines.segment_keys(np.flatnonzero(long & few), edits)
     own, probes = (_lists(len(rows), *map(np.concatenate, zip(*some))) for some in zip(of_words, of_chars))
     # An edited character changes the number of at most three words, an edited word that of two.
     bits = np.maximum(3 * edits, 2 * allowed).astype(np.int32)
-    hashes = np.array([line_hash(line) for line in texts], np.int64)
+    hashes = np.frombuffer(b"".join(xxhash.xxh128_digest(line.encode()) for line in texts), ">i8").astype(np.int64).reshape(-1, 2)
     columns = [pa.array(doc_ids, pa.int64()), pa.array(places, pa.int32()), *map(pa.array, hashes.T.copy()),
                *map(pa.array, lines.signatures()), pa.array(lines.n_words.astype(np.int32)), pa.array(bits), own, probes]
     return pa.RecordBatch.from_arrays(columns, ["doc_id", "place", "high", "low", *_WORDS, "n_words", "bits", "own", "probes"])

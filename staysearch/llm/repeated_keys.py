@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Keys that a task sorts at once, and the bits of a key.
-KEYS_AT_ONCE, KEY_BITS = 3_000_000, 48
+KEYS_AT_ONCE, KEY_BITS = 1_000_000, 48
 
 #: Turns batches of rows into keys and how often each occurs there.
 KeysOf = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]
@@ -42,6 +42,7 @@ def repeated_keys(rows: DataFrame, keys_of: KeysOf, n_keys: int, min_times: int)
                 some, n = [], 0
         if n:
             yield by_range(*zip(*some))
+        pa.default_memory_pool().release_unused()  # the Python process outlives its task
 
     def merge(table: pa.Table) -> pa.Table:
         keys, total = summed([unpack(k) for k in table["keys"].to_pylist()], [t.values.to_numpy() for t in table["times"]])
