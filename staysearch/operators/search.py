@@ -35,6 +35,9 @@ from staysearch.schema import analyzer_for
 K1 = 1.2
 B = 0.75
 
+#: Most edits that a fuzzy word may be away from a term.
+MOST_EDITS = 2
+
 _STANDARD_RE = regex.compile(STANDARD_TOKEN)
 _ENGLISH_RE = regex.compile(ENGLISH_TOKEN)
 _WS = N.WHITESPACE
@@ -296,21 +299,39 @@ def matching_terms_like(index: SearchIndex, corpus: str, field: str, like: str)
     return index.postings.where((F.col("corpus") == corpus) & (F.col("field") == field) & F.col("term").like(like))
 
 
-def osa_distance(a: str, b: str) -> int:
-    """Edit distance counting insert, delete, substitute and adjacent swap as one edit."""
-    la, lb = len(a), len(b)
-    d = [[0] * (lb + 1) for _ in range(la + 1)]
-    for i in range(la + 1):
-        d[i][0] = i
-    for j in range(lb + 1):
-        d[0][j] = j
-    for i in range(1, la + 1):
-        for j in range(1, lb + 1):
-            cost = 0 if a[i - 1] == b[j - 1] else 1
-            d[i][j] = min(d[i - 1][j] + 1, d[i][j - 1] + 1, d[i - 1][j - 1] + cost)
-            if i > 1 and j > 1 and a[i - 1] == b[j - 2] and a[i - 2] == b[j - 1]:
-                d[i][j] = min(d[i][j], d[i - 2][j - 2] + 1)
-    return d[la][lb]
+def edits_between(a: str, b: str) -> int:
+    """Fewest edits that turn ``a`` into ``b``: insert, delete or replace a character, or swap two neighbours.
+
+    Swapped characters may have been edited apart: ``ca`` becomes ``ac``, then ``abc``.
+    """
+    width = len(b) + 1
+    rows = [list(range(width))]
+    seen_in_a: dict[str, int] = {}
+    for i, x in enumerate(a, 1):
+        row, matched = [i], 0
+        for j, y in enumerate(b, 1):
+            best = min(rows[i - 1][j] + 1, row[j - 1] + 1, rows[i - 1][j - 1] + (x != y))
+            # The last pair that a swap could cross: y earlier in a, x earlier in b.
+            if matched and y in seen_in_a:
+                i0, j0 = seen_in_a[y], matched
+                best = min(best, rows[i0 - 1][j0 - 1] + (i - i0) + (j - j0) - 1)
+            if x == y:
+                matched = j
+            row.append(best)
+        rows.append(row)
+        seen_in_a[x] = i
+    return rows[-1][-1]
+
+
+def deletions(word: Column) -> Column:
+    """A word and what is left of it without any one or two (MOST_EDITS) of its characters."""
+    without_one = lambda w: F.transform(
+        F.when(F.length(w) > 0, F.sequence(F.lit(1), F.length(w))).otherwise(F.array().cast("array<int>")),
+        lambda i: F.concat(F.left(w, i - 1), F.substring(w, i + 1, F.length(w))))
+    steps = [F.array(word)]
+    for _ in range(MOST_EDITS):
+        steps.append(F.array_distinct(F.flatten(F.transform(steps[-1], without_one))))
+    return F.array_distinct(F.concat(*steps))
 
 
 def top_k(df: DataFrame, k: int | None, order: list[Column]) -> DataFrame:
@@ -353,24 +374,24 @@ def fuzzy_vocabulary(index: SearchIndex, corpus: str, field: str, word: str, max
         .where(F.abs(F.length("term") - len(word)) <= max_edits)
         .where(F.levenshtein(F.col("term"), F.lit(word), 2 * max_edits) >= 0)
     )
-    return vocab.select("term", osa_udf(word)(F.col("term")).alias("distance")).where(F.col("distance") <= max_edits)
+    return vocab.select("term", edits_to(word)(F.col("term")).alias("distance")).where(F.col("distance") <= max_edits)
 
 
-def osa_udf(word: str):
+def edits_to(word: str):
     """Arrow-batched edit distance of every term to ``word``."""
 
     @F.pandas_udf("int")
-    def osa(terms):
-        return terms.map(lambda t: osa_distance(t, word)).astype("int32")
+    def edits(terms):
+        return terms.map(lambda t: edits_between(t, word)).astype("int32")
 
-    return osa
+    return edits
 
 
 def edit_distance(a: Column, b: Column) -> Column:
     """Edit distance of two words, adjacent swaps counting one."""
 
     @F.arrow_udf("int")
-    def osa(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array(map(osa_distance, a.to_pylist(), b.to_pylist()), pa.int32())
+    def edits(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array(map(edits_between, a.to_pylist(), b.to_pylist()), pa.int32())
 
-    return osa(a, b)
+    return edits(a, b)

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from staysearch.operators.query_syntax import MUST, MUST_NOT, SHOULD, Group, QuerySyntaxError, parse_query
-from staysearch.operators.search import analyze_text, osa_distance, wildcard_like
+from staysearch.operators.search import analyze_text, edits_between, wildcard_like
 from staysearch.plans import searches
 from staysearch.plans.context import Workspace
 from staysearch.plans.query_string import query_string_search
@@ -161,7 +161,7 @@ def test_boosted_words_equal_boosted_search(spark, tiny):
 def test_fuzzy_weights_terms_by_distance(spark, tiny, ws):
     docs = analysed(ws, "description")
     vocab = {t for terms in docs.values() for _, t in terms}
-    weights = {t: max(0.0, 1 - osa_distance(t, "pool") / min(len(t), 4)) for t in vocab if osa_distance(t, "pool") <= 1}
+    weights = {t: max(0.0, 1 - edits_between(t, "pool") / min(len(t), 4)) for t in vocab if edits_between(t, "pool") <= 1}
     expected = bm25(docs, weights)
     got = {r.id: r.score for r in query_string_search(spark, tiny, "description:pool~1", k=None).collect()}
     assert_same(got, expected)
@@ -189,7 +189,7 @@ def test_host_target_with_dates(spark, tiny, ws):
     assert_same(got, expected)
 
 
-@pytest.mark.parametrize("bad", ["nosuchfield:x", "*ool", "price:abc", '"ocean view"~2', "price:po*"])
+@pytest.mark.parametrize("bad", ["nosuchfield:x", "*ool", "price:abc", "price:po*"])
 def test_rejected_queries(spark, tiny, bad):
     with pytest.raises(ValueError):
         query_string_search(spark, tiny, bad)

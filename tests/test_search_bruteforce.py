@@ -120,11 +120,12 @@ def test_wildcard_and_fuzzy(spark, tiny, ws):
     assert got == prefix_hits
     with pytest.raises(ValueError):
         searches.wildcard_terms(spark, tiny, "description", "*ool")
-    from staysearch.operators.search import osa_distance
-    assert osa_distance("pool", "pole") == 2 and osa_distance("pool", "opol") == 1
+    from staysearch.operators.search import edits_between
+    assert edits_between("pool", "pole") == 2 and edits_between("pool", "opol") == 1
+    assert edits_between("ca", "abc") == 2 and edits_between("abc", "ca") == 2 and edits_between("", "ab") == 2
     fuzzy = {}
     for k, terms in docs.items():
-        d = [osa_distance(t, "pool") for t in terms if abs(len(t) - 4) <= 1]
+        d = [edits_between(t, "pool") for t in terms if abs(len(t) - 4) <= 1]
         d = [x for x in d if x <= 1]
         if d:
             fuzzy[k] = min(d)

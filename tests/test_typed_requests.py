@@ -5,7 +5,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from staysearch.operators.search import osa_distance, smallest_slack
+from staysearch.operators.search import edits_between, smallest_slack
 from staysearch.plans import filters, query_string, requests, searches, typed_requests
 from staysearch.plans.context import StoredWorkspace, Workspace
 from staysearch.plans.index_store import update_index
@@ -50,7 +50,7 @@ def test_batch_fuzzy_words(spark, stored, tmp_path):
     table = spark.createDataFrame([(i, f"amenity:{w}~{n}", 10**6) for i, (w, n) in enumerate(words)], "request_id long, query string, top_k int")
     answers, _ = typed_requests.answer_typed_requests(stored, table, str(tmp_path / "results"))
     postings = stored.index().postings.where("corpus = 'properties' and field = 'amenity'").select("doc_key", "term").collect()
-    expected = {(i, int(p.doc_key)) for p in postings for i, (w, n) in enumerate(words) if osa_distance(p.term, w) <= n}
+    expected = {(i, int(p.doc_key)) for p in postings for i, (w, n) in enumerate(words) if edits_between(p.term, w) <= n}
     assert {(r.request_id, r.id) for r in answers.collect()} == expected
 
 
