@@ -25,6 +25,8 @@ FORMS = {
 CLUE = "id"
 _CLUE_FORM = r"(?<![A-Za-z0-9@._%+-])[A-Za-z._%+-]*+[0-9@][A-Za-z0-9@._%+-]*+"
 KINDS = [*FORMS, CLUE]
+#: Letters and digits that an identifier has at least: counts, years, hours and chapters stand beside the same words.
+MIN_SIGNS = 5
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 #: Characters before and after a value in which the words around it are sought, and words before it in a pattern at most.
@@ -112,7 +114,8 @@ def _without_overlaps(pieces: DataFrame) -> DataFrame:
     valid = (
         F.when(kind("ip"), F.col("value").rlike(rf"^{_PART}(?:\.{_PART}){{3}}$"))
         .when(kind("card"), n.between(13, 19) & F.call_function("luhn_check", digits))
-        .when(kind("phone"), n.between(9, 15)).otherwise(True)
+        .when(kind("phone"), n.between(9, 15))
+        .when(kind(CLUE), F.length(F.regexp_replace("value", "[^A-Za-z0-9]", "")) >= MIN_SIGNS).otherwise(True)
     )
     tested = pieces.withColumn("kind", F.when(valid, F.col("kind")))  # a text whose matches all fail keeps a row
     fixed = F.col("kind") < KINDS.index(CLUE)

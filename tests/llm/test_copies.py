@@ -65,6 +65,33 @@ def test_lines_with_changed_words_are_near_copies(documents):
     assert out == {1: 0, 2: 1, 3: 0, 4: 0, 5: 1, 6: 1, 7: 0}
 
 
+def test_dropped_lines_equal_a_comparison_of_all_pairs(documents):
+    """Made-up families of lines that differ by words, by characters, and by words joined or split."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(1, 7)))
+    lines = []
+    for n in [5, 6, 7, 12, 21, 41, 60]:
+        for _ in range(3):
+            first = " ".join(word() for _ in range(n))
+            for _ in range(9):
+                words = first.split(" ")
+                for _ in range(rng.randint(0, 1 + n // 20)):
+                    words[rng.randrange(len(words))] = word()
+                line, i = " ".join(words), rng.randrange(len(first) - 8)
+                lines.append(line if rng.random() < 0.4 else line[:i] + rng.choice(["", " ", "x"]) + line[i + rng.randint(0, 1) :])
+    rng.shuffle(lines)
+    root = list(range(len(lines)))
+    for i, j in combinations(range(len(lines)), 2):
+        a, b = lines[i], lines[j]
+        few = min(a.count(" "), b.count(" ")) + 1
+        allowed = max(1, few // line_dedup.WORDS_PER_EDIT) if few >= line_dedup.MIN_WORDS else 0
+        if a == b or min(len(a), len(b)) >= line_dedup.MIN_CHARS and (edit_distance(a, b) <= 1 or edit_distance(a.split(" "), b.split(" ")) <= allowed):
+            root = [root[i] if r == root[j] else r for r in root]
+    expected = {i + 1: int(r in root[:i]) for i, r in enumerate(root)}
+    assert {r.doc_id: r.n_dropped for r in line_dedup.drop_repeated_lines(documents(lines)).collect()} == expected
+    assert 0 < sum(expected.values()) < len(lines)
+
+
 def test_lines_stay_where_they_stand_first(documents):
     docs = documents(
         [f"{LONG}\nfirst", f"second\n\n{LONG}", f"{LONG.replace('lazy', 'lzy')}\nthird\nthird", None, "", f"{LONG} and on"],

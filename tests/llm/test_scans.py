@@ -40,6 +40,13 @@ def test_whole_phrases_introduce_identifiers(documents):
     assert found[10] == "id:12:19" and found[11] == ""
 
 
+def test_plain_numbers_are_no_identifiers(documents):
+    known = [f"user{i}@mail.example wrote {'abcdefgh'[i]}" for i in range(8)] + [f"email: box{i}@mail.example {'abcdefgh'[i]}" for i in range(8)]
+    texts = [*known, "chapter 7 wrote it", "in march 2019 wrote they", "email: 3 times a day", "then zz-4417 wrote"]
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(documents(texts)).collect()}
+    assert [found[i] for i in (17, 18, 19, 20)] == ["", "", "", "id:5:12"]
+
+
 def test_notices_wrapped_over_lines(documents):
     notices = [(label, text) for label, text in license_notices.NOTICES if label in ("mit", "bsd")]
     texts = ["import os\n" + "\n".join(f" * {part}" for part in textwrap.wrap(text, 70)) + "\nmore text" for _, text in notices]
