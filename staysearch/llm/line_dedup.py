@@ -35,6 +35,8 @@ MIN_CHARS = 30
 SLICE_CHARS = 1_000_000
 #: Numbers of 64 bits that tell which words a line has.
 SIGNATURE = 4
+#: Lines of so many words allow too many edits for that; their words are also counted, in as many groups as there are bits.
+COUNTED_WORDS = 500
 
 # Base of the rolling hash and its inverse, modulo 2 ** 64.
 _BASE = 0x9E3779B97F4A7C15
@@ -144,9 +146,21 @@ class Lines:
 
         return _keys(lines, [_char_segments(size, edits) for size in self.sizes[lines].tolist()], keys)
 
+    def _groups(self) -> np.ndarray:
+        """For each word the first eight bits of its hash."""
+        return self.hashes(self.word_starts, self.word_ends, np.zeros(1)) >> np.uint64(KEY_BITS - 8)
+
+    def counts(self) -> list[np.ndarray | None]:
+        """For each line of COUNTED_WORDS or more how many words it has of each group; None for shorter ones."""
+        if not (self.n_words >= COUNTED_WORDS).any():
+            return [None] * len(self.n_words)
+        groups = self._groups().astype(np.int64)
+        return [np.bincount(groups[a : a + n], minlength=64 * SIGNATURE) if n >= COUNTED_WORDS else None
+                for a, n in zip(self.first_words.tolist(), self.n_words.tolist())]
+
     def signatures(self) -> np.ndarray:
         """For each line SIGNATURE numbers whose bits tell whether the words of each hash are odd or even in number."""
-        bits = self.hashes(self.word_starts, self.word_ends, np.zeros(1)) >> np.uint64(KEY_BITS - 8)
+        bits = self._groups()
         flags = np.where(bits % SIGNATURE == np.arange(SIGNATURE)[:, None], np.uint64(1) << bits // np.uint64(SIGNATURE), np.uint64(0))
         return np.bitwise_xor.reduceat(flags, self.first_words, axis=1).view(np.int64)
 
@@ -273,7 +287,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, others: lis
         .mapInArrow(mark_lines, _MARKS), "lines")
     distinct = stored(lines.groupBy("high", "low").agg(
         F.min("doc_id").alias("first_doc"), F.count("*").alias("n"),
-        *[F.first(c).alias(c) for c in (*_WORDS, "n_words", "bits", "own", "probes")]), "distinct-lines")
+        *[F.first(c).alias(c) for c in (*_WORDS, "counts", "n_words", "bits", "own", "probes")]), "distinct-lines")
 
     later = _later_lines(docs, lines, _near_lines(docs, distinct, max_edits))
     rulings = (distinct.where("n > 1").join(later, ["high", "low"], "left_anti").select("high", "low", "first_doc")
@@ -316,7 +330,7 @@ def keep_lines(text: str | None, dropped: set[int]) -> tuple[str | None, int, in
 
 
 _WORDS = [f"words{i}" for i in range(SIGNATURE)]
-_MARKS = f"doc_id long, place int, high long, low long, {', '.join(f'{c} long' for c in _WORDS)}, n_words int, bits int, own array<long>, probes array<long>"
+_MARKS = f"doc_id long, place int, high long, low long, {', '.join(f'{c} long' for c in _WORDS)}, counts array<int>, n_words int, bits int, own array<long>, probes array<long>"
 
 
 def _slices(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
@@ -347,8 +361,8 @@ def _marked(rows: Sequence[tuple], edits: int) -> pa.RecordBatch:
     bits = np.maximum(3 * edits, 2 * allowed).astype(np.int32)
     hashes = np.frombuffer(b"".join(xxhash.xxh128_digest(line.encode()) for line in texts), ">i8").astype(np.int64).reshape(-1, 2)
     columns = [pa.array(doc_ids, pa.int64()), pa.array(places, pa.int32()), *map(pa.array, hashes.T.copy()),
-               *map(pa.array, lines.signatures()), pa.array(lines.n_words.astype(np.int32)), pa.array(bits), own, probes]
-    return pa.RecordBatch.from_arrays(columns, ["doc_id", "place", "high", "low", *_WORDS, "n_words", "bits", "own", "probes"])
+               *map(pa.array, lines.signatures()), pa.array(lines.counts(), pa.list_(pa.int32())), pa.array(lines.n_words.astype(np.int32)), pa.array(bits), own, probes]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "place", "high", "low", *_WORDS, "counts", "n_words", "bits", "own", "probes"])
 
 
 def _lists(n: int, lines: np.ndarray, keys: np.ndarray) -> pa.ListArray:
@@ -393,7 +407,7 @@ def _unlinked(met: DataFrame, linked: DataFrame, distinct: DataFrame) -> DataFra
     """The lines of all keys whose lines are not yet in one group, with what tells lines apart."""
     grouped = met.join(linked, met["line"] == linked["node"], "left").select("key", "line", "is_own", F.coalesce("root", "line").alias("root"))
     open_keys = grouped.groupBy("key").agg(F.min("root").alias("one"), F.max("root").alias("other")).where("one <> other")
-    return grouped.join(open_keys.select("key"), "key").join(distinct.select(F.col("low").alias("line"), "n_words", "bits", *_WORDS), "line")
+    return grouped.join(open_keys.select("key"), "key").join(distinct.select(F.col("low").alias("line"), "n_words", "bits", "counts", *_WORDS), "line")
 
 
 def _similar_pairs(rest: DataFrame, edits: int) -> DataFrame:
@@ -406,6 +420,8 @@ def _similar_pairs(rest: DataFrame, edits: int) -> DataFrame:
     differing = sum((F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in _WORDS), F.lit(0))
     allowed = F.greatest(F.lit(3 * edits), F.least("a.bits", "b.bits") - F.abs(F.col("a.n_words") - F.col("b.n_words")))
     pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & (differing <= allowed))
+    moved = F.aggregate(F.zip_with("a.counts", "b.counts", lambda x, y: F.abs(x - y)), F.lit(0), lambda n, x: n + x)
+    pairs = pairs.where(F.coalesce(moved <= allowed, F.lit(True)))
     return pairs.select("a.line", F.col("b.line").alias("to"))
 
 
