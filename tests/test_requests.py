@@ -2,7 +2,7 @@
 
 The hits of each distinct query are taken from the job itself; the test
 then applies every request's own filters and page cut one request at a
-time, so it checks the sharing of asks and the joins by price and place together.
+time, so it checks the sharing of asks and the filters by price and place together.
 """
 
 import math
@@ -86,12 +86,24 @@ def test_pages_match_direct_evaluation(spark, tiny, expected):
 
 
 def test_other_bucket_levels_give_the_same_pages(spark, tiny, expected, monkeypatch):
-    monkeypatch.setattr(R, "PRICE_BUCKETS_PER_RANGE", 1)
-    monkeypatch.setattr(R, "GRID_CELLS_PER_SIDE", 1)
+    monkeypatch.setattr(R, "DOCS_PER_PART", 40)
+    monkeypatch.setattr(R, "ASKS_PER_BLOCK", 20)
     pages, _ = expected
     assert answers(spark, tiny) == {k: v for k, v in pages.items() if v}
 
 
+def test_only_best_hits_leave_a_part_of_the_documents(spark, tiny):
+    """Made-up requests: many texts that share a common word, as when thousands of people search for a pool."""
+    ws = Workspace(spark, tiny)
+    requests = ws.table("search_requests").limit(1).select(F.explode(F.sequence(F.lit(1), F.lit(20))).alias("n"), "submitted_at").select(
+        F.col("n").cast("bigint").alias("request_id"), "submitted_at", F.lit("properties").alias("target"), F.lit("contents").alias("field"),
+        F.concat(F.lit("kitchen word"), "n").alias("query_text"), F.lit(3).alias("top_k"), *[F.lit(None).cast("double").alias(c) for c in R.FILTER_COLUMNS])
+    batch = R.RequestBatch(ws, requests)
+    assert {r.total_hits > 3 for r in batch.hit_counts().collect()} == {True}
+    left = batch.answers("pages", "doc_key string, score double").groupBy("ask_no").count().collect()
+    assert [r["count"] for r in left] == [3] * 20
+
+
 def test_answers_are_written_to_the_results_table(spark, tiny, tmp_path):
     found = R.batch_search_requests(spark, tiny, f"file://{tmp_path}/results")
     stored = spark.read.parquet(f"file://{tmp_path}/results")
