@@ -104,6 +104,12 @@ def test_only_best_hits_leave_a_part_of_the_documents(spark, tiny):
     assert [r["count"] for r in left] == [3] * 20
 
 
+def test_batches_filter_by_stored_values_not_by_listing_lines(spark, tiny):
+    ws = Workspace(spark, tiny)
+    assert ws.property_values.count() == ws.properties.count()
+    assert not any("listing_rows" in file for file in ws.property_values.inputFiles())
+
+
 def test_answers_are_written_to_the_results_table(spark, tiny, tmp_path):
     found = R.batch_search_requests(spark, tiny, f"file://{tmp_path}/results")
     stored = spark.read.parquet(f"file://{tmp_path}/results")
