@@ -2,12 +2,12 @@
 
 The globe is cut into cells at several levels, each with sides a quarter as
 long as those of the level above.  A point first takes the smallest cell
-around it that holds enough candidates: these bound how far its neighbours can
-be.  It then meets only the candidates in the cells within that distance, at
-the same level.  A cell one level down holds too few, so few points search any
-crowded cell from outside, and the pairs grow with the points, not with their
-square.  Of candidates at one and the same spot only the first few can be
-neighbours; the rest are left out beforehand.
+around it that holds enough candidates; some of these, spread over the cell,
+bound how far its neighbours can be.  It then meets only the candidates in the
+cells within that distance, at the level whose cells are just wider than it,
+and only those that are near enough go on to be ranked.  So pairs grow with the
+points, not with their square.  Of candidates at one and the same spot only the
+first few can be neighbours; the rest are left out beforehand.
 """
 
 from __future__ import annotations
@@ -50,15 +50,16 @@ def _at_levels(points: DataFrame, columns: list) -> DataFrame:
 
 
 def _cells_in_reach(asked: DataFrame) -> DataFrame:
-    """The cells that may hold a point as near as the farthest one in the asking point's own cell can be."""
-    level, lat, lon = F.col("level"), F.col("lat"), F.col("lon")
-    # To any point of its cell: once along the parallel, once along the meridian, with room for rounding.
-    width = 2 * math.pi / _cells_in_row(F.col("row"), level) * F.cos(F.radians(lat))
-    reach = (math.pi / _rows(level) + width) * (1 + 1e-9) + 1e-12
+    """The cells that may hold a point within ``reach`` (an angle; null for everywhere) of an asking point."""
+    lat, lon, reach = F.col("lat"), F.col("lon"), F.coalesce("reach", F.lit(math.pi))
+    # The smallest cells that are no lower than the reach, so that it touches few of them.
+    level = F.greatest(F.lit(LEVELS[0]), F.least(F.lit(LEVELS[-1]), (2 * F.floor(F.log2(math.pi / reach) / 2)).cast("int")))
+    asked = asked.withColumn("level", level)
+    level = F.col("level")
     up = F.degrees(reach)
     top = _row(F.greatest(lat - up, F.lit(-90.0)), level)
     bottom = _row(F.least(lat + up, F.lit(90.0)), level)
-    rows = asked.select("*", reach.alias("reach"), F.explode(F.sequence(top, bottom)).alias("in_row"))
+    rows = asked.withColumn("reach", reach).select("*", F.explode(F.sequence(top, bottom)).alias("in_row"))
     n = _cells_in_row(F.col("in_row"), level)
     # A circle that holds a pole spans all longitudes.
     slope = F.sin("reach") / F.cos(F.radians(lat))
@@ -66,7 +67,31 @@ def _cells_in_reach(asked: DataFrame) -> DataFrame:
     first, last = (F.floor((lon + 180 + side) / 360 * n) for side in (-aside, aside))
     around = F.when(aside.isNull() | (last - first + 1 >= n), F.sequence(F.lit(0).cast("long"), n - 1)).otherwise(
         F.transform(F.sequence(first, last), lambda c: F.pmod(c, n)))
-    return rows.select("group", "id", "lat", "lon", "level", F.col("in_row").alias("row"), F.explode(around).alias("cell"))
+    return rows.select("group", "id", "lat", "lon", "reach", "level", F.col("in_row").alias("row"), F.explode(around).alias("cell"))
+
+
+def near_pairs(points: DataFrame, k: int) -> DataFrame:
+    """Candidates near every point, its ``k`` nearest among them: id, neighbour, distance_m."""
+    points = points.where("group is not null and lat is not null and lon is not null")
+    spot = Window.partitionBy("group", "lat", "lon").orderBy("id")
+    candidates = (points.where("is_candidate").select("group", "id", "lat", "lon", F.row_number().over(spot).alias("nth"))
+                  .where(F.col("nth") <= k + 1).drop("nth"))
+    placed = _at_levels(candidates, ["group", "id", "lat", "lon"])
+    where = ["group", "level", "row", "cell"]
+    some = Window.partitionBy(*where).orderBy(F.xxhash64("id"), "id")
+    enough = (placed.withColumn("nth", F.row_number().over(some)).where(F.col("nth") <= 4 * (k + 1))
+              .groupBy(*where).agg(F.collect_list(F.struct("lat", "lon")).alias("some")).where(F.size("some") > k))
+    homes = (_at_levels(points, ["group", "id", "lat", "lon"]).join(enough.select(*where), where, "left_semi")
+             .groupBy("group", "id", "lat", "lon").agg(F.max(F.struct("level", "row", "cell")).alias("home")))
+    # One of them may be the point itself, so the next one after k is taken.
+    nearest_k = F.array_sort(F.transform("some", lambda c: G.haversine_between(c["lat"], c["lon"], F.col("lat"), F.col("lon"))))[k]
+    # With room for rounding, which is coarsest for points on opposite sides of the globe.
+    reach = (nearest_k / G.EARTH_RADIUS_M * (1 + 1e-7) + 1e-9).alias("reach")
+    bounded = homes.select("group", "id", "lat", "lon", "home.*").join(enough, where).select("id", reach)
+    asked = _cells_in_reach(points.select("group", "id", "lat", "lon").join(bounded, "id", "left"))
+    distance = G.haversine_between(F.col("b.lat"), F.col("b.lon"), F.col("a.lat"), F.col("a.lon"))
+    near = (F.col("a.id") != F.col("b.id")) & (distance <= F.col("a.reach") * G.EARTH_RADIUS_M)
+    return asked.alias("a").join(placed.alias("b"), where).where(near).select(F.col("a.id"), F.col("b.id").alias("neighbour"), distance.alias("distance_m"))
 
 
 def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
@@ -79,19 +104,5 @@ def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    points = points.where("group is not null and lat is not null and lon is not null")
-    spot = Window.partitionBy("group", "lat", "lon").orderBy("id")
-    candidates = (points.where("is_candidate").select("group", "id", "lat", "lon", F.row_number().over(spot).alias("nth"))
-                  .where(F.col("nth") <= k + 1).drop("nth"))
-    placed = _at_levels(candidates, ["group", "id", "lat", "lon"])
-    where = ["group", "level", "row", "cell"]
-    enough = placed.groupBy(*where).count().where(F.col("count") > k).drop("count")
-    homes = (_at_levels(points, ["group", "id", "lat", "lon"]).join(enough, where, "left_semi")
-             .groupBy("id").agg(F.max("level").alias("level")))
-    asked = points.select("group", "id", "lat", "lon").join(homes, "id", "left").withColumn("level", F.coalesce("level", F.lit(0)))
-    asked = _cells_in_reach(asked.withColumn("row", _row(F.col("lat"), F.col("level"))))
-    found = asked.alias("a").join(placed.alias("b"), where).where("a.id <> b.id").select(
-        F.col("a.id"), F.col("b.id").alias("neighbour"),
-        G.haversine_between(F.col("b.lat"), F.col("b.lon"), F.col("a.lat"), F.col("a.lon")).alias("distance_m"))
     nearest = Window.partitionBy("id").orderBy("distance_m", "neighbour")
-    return found.withColumn("_nth", F.row_number().over(nearest)).where(F.col("_nth") <= k).drop("_nth")
+    return near_pairs(points, k).withColumn("_nth", F.row_number().over(nearest)).where(F.col("_nth") <= k).drop("_nth")

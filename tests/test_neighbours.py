@@ -6,7 +6,7 @@ import random
 import pytest
 
 from staysearch.functions.geo import EARTH_RADIUS_M
-from staysearch.operators.neighbours import nearest_neighbours
+from staysearch.operators.neighbours import near_pairs, nearest_neighbours
 
 
 def metres(a, b):
@@ -43,6 +43,13 @@ def test_nearest_equal_all_pairs(spark, k):
             assert got == expected
 
 
+def test_few_pairs_are_ranked(spark):
+    r = random.Random(3)
+    points = [(i, "flat", r.uniform(48, 48.1), r.uniform(2, 2.1), True) for i in range(2000)]
+    table = spark.createDataFrame(points, "id long, group string, lat double, lon double, is_candidate boolean")
+    assert 2000 * 10 <= near_pairs(table, 10).count() < 2000 * 50
+
+
 def test_no_points(spark):
     table = spark.createDataFrame([], "id long, group string, lat double, lon double, is_candidate boolean")
     assert nearest_neighbours(table, 3).count() == 0
