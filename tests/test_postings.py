@@ -1,6 +1,7 @@
 """Postings are built by tasks of a bounded number of documents."""
 
 from staysearch.operators import postings as P
+from staysearch.streaming import listings as L
 
 
 def test_postings_are_built_in_parts_of_few_documents(spark, monkeypatch):
@@ -11,3 +12,20 @@ def test_postings_are_built_in_parts_of_few_documents(spark, monkeypatch):
     assert index.postings.count() == 3000
     found = index.postings.where("term = '7'").select("doc_key", "tf", "positions", "dl", "lead").collect()
     assert [tuple(r) for r in found] == [("7", 1, [2], 3, False)]
+
+
+def test_small_collections_keep_the_cluster_busy(spark):
+    docs = spark.range(2000).selectExpr("id", "concat('home ', id) as name")
+    cores = spark.sparkContext.defaultParallelism
+    assert P.deal_documents(docs, "properties").rdd.getNumPartitions() == min(cores, 2000 // P.FEWEST_DOCS_PER_TASK + 1) > 1
+
+
+def test_line_that_arrives_twice_has_its_postings_once(spark, tmp_path):
+    # Made-up lines; the second batch repeats one of the first and brings a newer one.
+    lines = [(1, 0, "1", "old flat"), (2, 0, "2", "blue house"), (3, 1, "1", "new flat")]
+    handler = L.ListingUpsert(str(tmp_path), [])
+    for batch_id, arrived in enumerate([lines[:2], lines[1:]]):
+        handler(spark.createDataFrame(arrived, "row_no long, load_no int, id string, name string"), batch_id)
+    found = L.current_postings(spark, str(tmp_path)).where("field = 'name'")
+    assert sorted((r.doc_key, r.term) for r in found.collect()) == [("1", "flat"), ("1", "new"), ("2", "blue"), ("2", "house")]
+    assert "batch_id" not in found.columns
